@@ -1,0 +1,21 @@
+"""Join helpers: broadcasts behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when it is proven to hold at most this many rows.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The bound is checked by counting at most ``max_rows + 1`` rows; a larger
+    side is returned unmarked and joined by shuffle (adaptive execution may
+    still broadcast it from run-time sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
