@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating the results of the simpler queries.
+
+Tests run each statement over the same tables, registered as views under
+their names, and compare it with the Spark job's result.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
