@@ -63,8 +63,10 @@ def resolve_resource(df: DataFrame, primary_resources: DataFrame, name_column: s
     lookup = bounded_broadcast(resource_ids(primary_resources))
     key = cut(name_column, length)
     joined = df.join(lookup, key == lookup["Name"], "left")
-    rid = (F.when(F.col("__matches") > 1,
-                  F.raise_error(F.concat(F.lit("resource name matches several resources: "), lookup["Name"])))
+    # The check names the row's own text, so the optimizer cannot evaluate it
+    # on lookup rows that no input row uses.
+    rid = (F.when((F.col("__matches") > 1) & key.isNotNull(),
+                  F.raise_error(F.concat(F.lit("resource name matches several resources: "), key)))
            .otherwise(F.col("__rid")))
     return joined.withColumn(output, rid).drop("__rid", "__matches", lookup["Name"])
 
@@ -80,10 +82,10 @@ def equipment_rollup(equipment: DataFrame, checkpoint: bool = True) -> DataFrame
     Pointer jumping: every round doubles the distance each pointer covers, so
     a chain of length n resolves in about log2(n) joins.
     """
-    parents = equipment.groupBy("equip_name").agg(F.min("equip_pk").alias("parent_pk"))
+    parents = equipment.groupBy(F.col("equip_name").alias("__pname")).agg(F.min("equip_pk").alias("parent_pk"))
     nodes = (equipment.select("equip_pk", "equip_name", "equip_superior")
-             .join(parents, F.col("equip_superior") == parents["equip_name"], "left")
-             .select(equipment["equip_pk"], equipment["equip_name"], "parent_pk"))
+             .join(parents, F.col("equip_superior") == F.col("__pname"), "left")
+             .select("equip_pk", "equip_name", "parent_pk"))
     # state: ptr = ancestor reached so far, dist = steps to it, done = ptr has no parent
     state = nodes.select(
         "equip_pk", "equip_name",

@@ -200,13 +200,13 @@ def name_machines(df: DataFrame, equipment: DataFrame, primary_resources: DataFr
     An id without an equipment row, or a used name listed under several
     resource ids, fails the job.
     """
-    names = bounded_broadcast(machine_names(equipment))
-    named = df.join(names, df[id_column] == names["EquipmentId"], "left")
+    names = bounded_broadcast(machine_names(equipment).withColumnRenamed("EquipmentId", "__eq_id"))
+    named = df.join(names, df[id_column] == names["__eq_id"], "left")
     named = named.withColumn(
         "ResourceName",
-        F.when(F.col("EquipmentId").isNull(),
+        F.when(F.col("__eq_id").isNull(),
                F.raise_error(F.concat(F.lit("unknown equipment id "), F.col(id_column).cast("string"))))
-        .otherwise(F.col("ResourceName"))).drop("EquipmentId")
+        .otherwise(F.col("ResourceName"))).drop("__eq_id")
     return resolve_resource(named, primary_resources)
 
 

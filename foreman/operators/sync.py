@@ -81,7 +81,7 @@ def update_current(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def delete_old(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the target rows whose key the source has (a NULL key never matches)."""
-    return target.join(source.select(*keys).distinct(), list(keys), "left_semi")
+    return target.join(source.select(*keys).distinct(), list(keys), "left_semi").select(*target.columns)
 
 
 def replace_all(target: DataFrame | None, source: DataFrame, keys: Sequence[str] = (),
