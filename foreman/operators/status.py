@@ -50,6 +50,12 @@ def valid_samples(samples: DataFrame, equipment: DataFrame) -> DataFrame:
             .dropDuplicates(["sample_id"]).select(*SAMPLE_COLUMNS))
 
 
+def known_samples(samples: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Samples of known equipment, copies not yet removed (a broadcast semi join)."""
+    known = bounded_broadcast(known_machines(equipment))
+    return samples.join(known, "equipment_id", "left_semi").select(*SAMPLE_COLUMNS)
+
+
 def quarantined_samples(samples: DataFrame, equipment: DataFrame) -> DataFrame:
     """Samples of machines missing from ``equipment``, once per ``sample_id``."""
     known = bounded_broadcast(known_machines(equipment))
@@ -133,41 +139,48 @@ def _mark_runs(samples: DataFrame, slice_seconds: int) -> DataFrame:
     """Drop exact repeats of the previous sample and number the category runs.
 
     One ordered scan in two levels (see ``operators.ordered``): inside each
-    (machine, slice) a window gives the previous sample and the latest run
-    start; a per-slice summary carries both across slices.  Adds ``__run``,
-    the ``sample_id`` that starts the sample's run of equal categories.
+    (machine, slice) windows give the previous sample, the latest run start
+    and the slice's first and last rows; the first row of every slice then
+    carries the slice across slices through a small window over slices.
+    Adds ``__run``, the ``sample_id`` that starts the sample's run of equal
+    categories.
     """
-    slice_ = time_slice("observed_at", slice_seconds)
     inside = Window.partitionBy("equipment_id", "__slice").orderBy(*ORDER)
-    status = F.struct(*[F.col(c) for c in STATUS])
-    d = (samples.withColumn("__slice", slice_).withColumn("__st", status)
-         .withColumn("__lag", F.lag("__st").over(inside)))
-    start_inside = F.col("__lag").isNotNull() & (F.col("__lag.time_category") != F.col("time_category"))
-    d = d.withColumn("__run_in", F.last(F.when(start_inside, F.col("sample_id")), ignorenulls=True)
-                     .over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    position = [F.col(c) for c in ORDER]
-    slices = d.groupBy("equipment_id", "__slice").agg(
-        F.min(F.struct(*position, F.col("__st").alias("st"))).alias("__first"),
-        F.max(F.struct(*position, F.col("__st").alias("st"), F.col("__run_in").alias("run"))).alias("__last"))
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = samples.withColumn("__slice", time_slice("observed_at", slice_seconds))
+    d = d.select("*", *[F.lag(c).over(inside).alias(f"__lag_{c}") for c in STATUS],
+                 F.row_number().over(inside).alias("__rn"))
+    start_inside = (F.col("__lag_time_category").isNotNull()
+                    & (F.col("__lag_time_category") != F.col("time_category")))
+    d = d.withColumn("__start_in", F.when(start_inside, F.col("sample_id")))
+    d = d.select("*",
+                 F.last("__start_in", ignorenulls=True)
+                 .over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__run_in"),
+                 F.last("__start_in", ignorenulls=True).over(whole).alias("__slice_last_run"),
+                 F.last(F.struct(*[F.col(c) for c in STATUS])).over(whole).alias("__slice_last"))
+
     across = Window.partitionBy("equipment_id").orderBy("__slice")
-    slices = slices.withColumn("__prev_last", F.lag(F.col("__last.st")).over(across))
+    slices = d.where(F.col("__rn") == 1).select(
+        "equipment_id", "__slice", F.col("time_category").alias("__first_cat"),
+        F.col("sample_id").alias("__first_sid"), "__slice_last", "__slice_last_run")
+    slices = slices.withColumn("__prev_last", F.lag("__slice_last").over(across))
     first_starts = (F.col("__prev_last").isNull()
-                    | (F.col("__prev_last.time_category") != F.col("__first.st.time_category")))
-    slices = slices.withColumn("__first_run", F.when(first_starts, F.col("__first.sample_id")))
-    slices = slices.withColumn("__end_run", F.coalesce(F.col("__last.run"), F.col("__first_run")))
-    carried = F.last("__end_run", ignorenulls=True).over(
-        across.rowsBetween(Window.unboundedPreceding, -1))
+                    | (F.col("__prev_last.time_category") != F.col("__first_cat")))
+    slices = slices.withColumn("__first_run", F.when(first_starts, F.col("__first_sid")))
+    slices = slices.withColumn("__end_run", F.coalesce(F.col("__slice_last_run"), F.col("__first_run")))
+    carried = F.last("__end_run", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
     slices = slices.select(F.col("equipment_id").alias("__k_eq"), F.col("__slice").alias("__k_slice"),
                            "__prev_last", F.coalesce(F.col("__first_run"), carried).alias("__slice_run"))
 
     joined = d.join(slices, (F.col("equipment_id") == F.col("__k_eq"))
                     & (F.col("__slice") == F.col("__k_slice")), "left")
-    prev = F.coalesce(F.col("__lag"), F.col("__prev_last"))
+    first_row = F.col("__rn") == 1
     same = F.lit(True)
     for c in STATUS:
-        same = same & prev[c].eqNullSafe(F.col(c))
-    return (joined.where(prev.isNull() | ~same)
+        prev_c = F.when(first_row, F.col(f"__prev_last.{c}")).otherwise(F.col(f"__lag_{c}"))
+        same = same & prev_c.eqNullSafe(F.col(c))
+    has_prev = ~first_row | F.col("__prev_last").isNotNull()
+    return (joined.where(~(has_prev & same))
             .withColumn("__run", F.coalesce(F.col("__run_in"), F.col("__slice_run")))
             .select(*SAMPLE_COLUMNS, "__run"))
 
@@ -179,6 +192,10 @@ def status_changes(samples: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Da
     sample and each one whose category differs from the last kept sample, or
     which has a level that is non-NULL on both sides and different.  Exact
     comparison (case, spaces and accents count).
+
+    Redelivered copies need not be removed first: a copy equals the sample
+    before it, and an exact repeat is never a change.  Samples of unknown
+    machines must be filtered out by the caller (``known_samples``).
     """
     prepared = (_mark_runs(samples, slice_seconds)
                 .repartition("equipment_id", "__run")

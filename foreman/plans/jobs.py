@@ -142,9 +142,18 @@ def current_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.current_statuses(valid_samples(spark, data_dir))
 
 
+def known_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.known_samples(_t(spark, data_dir, "status_samples"), _t(spark, data_dir, "equipment"))
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes, checkpointed: several later branches read them."""
+    return status.status_changes(known_samples(spark, data_dir)).checkpoint()
+
+
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples at which a machine's status changes (NULL levels match anything)."""
-    return status.status_changes(valid_samples(spark, data_dir))
+    return status.status_changes(known_samples(spark, data_dir))
 
 
 def status_changes_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,15 +172,19 @@ def resolve_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     return eqp.resolve_resource(names, _t(spark, data_dir, "primary_resources"))
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = status.status_changes(valid_samples(spark, data_dir))
-    return status.status_history(changes, _t(spark, data_dir, "equipment"),
+def _history_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.status_history(_changes(spark, data_dir), _t(spark, data_dir, "equipment"),
                                  _t(spark, data_dir, "primary_resources"))
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebuilt status history, checkpointed for the reports that read it."""
+    return _history_plan(spark, data_dir).checkpoint()
+
+
 def status_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine status periods rebuilt in batch, written as a period table."""
-    return _written(spark, _history(spark, data_dir), "status_history")
+    return _written(spark, _history_plan(spark, data_dir), "status_history")
 
 
 def late_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +236,7 @@ def period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = status.status_changes(valid_samples(spark, data_dir))
+    changes = _changes(spark, data_dir)
     named = status.name_machines(changes, _t(spark, data_dir, "equipment"),
                                  _t(spark, data_dir, "primary_resources"))
     return periods.status_opens_named(named)
@@ -265,7 +278,7 @@ def machine_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flapping_machines_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten machines whose status changes most often."""
-    return reports.flapping_machines(status.status_changes(valid_samples(spark, data_dir)), 10)
+    return reports.flapping_machines(status.status_changes(known_samples(spark, data_dir)), 10)
 
 
 def mtbf_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
