@@ -82,3 +82,79 @@ def operation_hours_quality(entries: DataFrame, model=None) -> DataFrame:
         F.count(F.lit(1)).alias("HeldOutRows"),
         F.avg(F.abs(F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("label"))).alias("ModelMAE"),
         F.avg(F.abs(F.col("__median") - F.col("label"))).alias("MedianMAE"))
+
+
+DOWN = "Down"
+_HOUR = 3_600_000_000
+
+
+def _hour_index(ts) -> F.Column:
+    from foreman.functions.columns import epoch_micros
+    micros = epoch_micros(ts)
+    return ((micros - F.pmod(micros, F.lit(_HOUR))) / F.lit(_HOUR)).cast("long")
+
+
+def machine_hours(history: DataFrame, as_of: str) -> DataFrame:
+    """One row per machine and whole hour it was tracked before ``as_of``.
+
+    Each hour takes the time category in force at its start, read from the
+    period that covers it (periods of a machine are contiguous); open
+    periods run to ``as_of``.  Adds the machine's ``Down`` starts in the
+    previous 24 hours and whether a ``Down`` period starts within the hour.
+    """
+    from pyspark.sql import Window
+    from foreman.functions.columns import ntz
+    end_hour = _hour_index(ntz(as_of))
+    p = history.select("EquipmentId", "TimeCategory", _hour_index("FromDate").alias("__from_h"),
+                       F.col("FromDate"), F.coalesce("ToDate", ntz(as_of)).alias("__end"))
+    first_tick = F.when(F.col("FromDate") == F.timestamp_add("HOUR", F.col("__from_h"),
+                                                              ntz("1970-01-01 00:00:00")),
+                        F.col("__from_h")).otherwise(F.col("__from_h") + 1)
+    last_tick = F.least(_hour_index(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("__end"))), end_hour)
+    ticks = (p.where(F.col("__end") > F.col("FromDate"))
+             .withColumn("__first", first_tick).withColumn("__last", last_tick)
+             .where(F.col("__first") <= F.col("__last"))
+             .select("EquipmentId", "TimeCategory",
+                     F.explode(F.sequence("__first", "__last")).alias("Hour")))
+    starts = (history.where(F.col("TimeCategory") == DOWN)
+              .groupBy("EquipmentId", _hour_index("FromDate").alias("Hour"))
+              .agg(F.count(F.lit(1)).alias("__downs")))
+    grid = ticks.join(starts, ["EquipmentId", "Hour"], "left").fillna(0, ["__downs"])
+    recent = Window.partitionBy("EquipmentId").orderBy("Hour").rangeBetween(-24, -1)
+    return grid.select(
+        "EquipmentId", "Hour", "TimeCategory",
+        F.coalesce(F.sum("__downs").over(recent), F.lit(0)).alias("DownStarts24h"),
+        (F.col("__downs") > 0).cast("int").alias("DownNextHour"))
+
+
+def _band(c: F.Column) -> F.Column:
+    return F.when(c == 0, "0").when(c == 1, "1").when(c == 2, "2").when(c <= 5, "3-5").otherwise("6+")
+
+
+def machine_down_risk(history: DataFrame, as_of: str, prior_weight: float = 2.0) -> DataFrame:
+    """Each machine's estimated chance that a ``Down`` period starts in the hour after ``as_of``.
+
+    Learned from every earlier machine-hour: the share of hours in which a
+    ``Down`` period started, per (category in force, band of ``Down`` starts
+    in the previous 24 hours), shrunk toward the overall share with
+    ``prior_weight`` pseudo-hours.  Scored on each machine's ``as_of`` hour.
+    """
+    from foreman.functions.columns import ntz
+    past = machine_hours(history, as_of).withColumn("Band", _band(F.col("DownStarts24h")))
+    base = past.agg(F.avg("DownNextHour").alias("__base")).first()["__base"] or 0.0
+    table = past.groupBy("TimeCategory", "Band").agg(F.count(F.lit(1)).alias("__n"),
+                                                     F.sum("DownNextHour").alias("__k"))
+    at = ntz(as_of)
+    covering = history.where((F.col("FromDate") <= at) & (F.col("ToDate").isNull() | (F.col("ToDate") > at)))
+    recent = (history.where((F.col("TimeCategory") == DOWN) & (F.col("FromDate") < at)
+                            & (F.col("FromDate") >= F.timestamp_add("HOUR", F.lit(-24), at)))
+              .groupBy(F.col("EquipmentId").alias("__eq")).agg(F.count(F.lit(1)).alias("__recent")))
+    current = (covering.join(recent, covering["EquipmentId"] == F.col("__eq"), "left")
+               .select("EquipmentId", "TimeCategory",
+                       F.coalesce(F.col("__recent"), F.lit(0)).alias("DownStarts24h"))
+               .withColumn("Band", _band(F.col("DownStarts24h"))))
+    scored = current.join(table, ["TimeCategory", "Band"], "left").fillna(0, ["__n", "__k"])
+    risk = (F.col("__k") + F.lit(prior_weight * base)) / (F.col("__n") + F.lit(prior_weight))
+    return scored.select("EquipmentId", F.lit(as_of).cast("timestamp_ntz").alias("AsOf"),
+                         F.col("TimeCategory").alias("CurrentCategory"), "DownStarts24h",
+                         F.col("__n").alias("SimilarHours"), risk.alias("DownRisk"))

@@ -503,3 +503,8 @@ def load_mes_extract(spark: SparkSession, data_dir: str, target: str | None = No
         row = read.join(written, "__t").select(F.col("__t").alias("TableName"), "RowsRead", "RowsWritten")
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+def machine_down_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's estimated chance of going down in the hour after the as-of time."""
+    return forecast.machine_down_risk(_history(spark, data_dir), AS_OF)

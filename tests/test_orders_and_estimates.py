@@ -110,3 +110,12 @@ def test_operation_hours_model_beats_median(spark):
     entries = pd.read_parquet(f"{folder}/entries.parquet")
     assert preds.count() == entries.actual_end_time.isna().sum()
     assert preds.where("PredictedHours < 0").count() == 0
+
+
+def test_machine_down_risk_is_a_probability_per_machine(spark):
+    folder = data_dir("sf0.01")
+    risk = jobs.machine_down_risk(spark, folder).toPandas()
+    assert len(risk) > 0 and risk.EquipmentId.is_unique
+    assert risk.DownRisk.between(0, 1).all()
+    history = jobs.status_history_backfill(spark, folder).toPandas()
+    assert set(risk.EquipmentId) <= set(history.EquipmentId)
