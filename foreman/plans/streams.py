@@ -52,3 +52,20 @@ def status_sample_counts_hourly_stream(spark: SparkSession, data_dir: str) -> Da
     updates = monitor.hourly_count_updates(_stream(spark, data_dir), equipment)
     monitor.write_update_log(updates, f"{base}/table", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
     return monitor.read_update_log(spark, f"{base}/table", ["equipment_id", "HourStart", "time_category"])
+
+
+def ingest_status_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Land samples from the stream: valid ones to one table, unknown machines to quarantine.
+
+    Gives the same valid rows as the batch ingest; rerunning on the same
+    folders resumes from the checkpoints.
+    """
+    base = base or run_dir(spark, "ingest_stream")
+    equipment = read_source(spark, "equipment", data_dir)
+    stream = _stream(spark, data_dir)
+    valid = monitor.unique_samples(monitor.accepted_samples(stream, equipment))
+    quarantine = monitor.unique_samples(monitor.quarantined_stream(stream, equipment))
+    for rows, name in ((valid, "samples"), (quarantine, "quarantine")):
+        monitor.write_batches(rows, f"{base}/{name}", f"{base}/{name}_checkpoint",
+                              {"availableNow": True}).awaitTermination()
+    return spark.read.parquet(f"{base}/samples").drop("batch")

@@ -173,3 +173,24 @@ def read_update_log(spark: SparkSession, target: str, keys: list[str]) -> DataFr
     latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in cols if c not in keys]))
     return log.groupBy(*keys).agg(latest.alias("__r")).select(
         *[F.col(c) if c in keys else F.col(f"__r.{c}").alias(c) for c in cols])
+
+
+def unique_samples(samples: DataFrame, landing_delay: str = "1 hour") -> DataFrame:
+    """Drop redelivered copies from a sample stream.
+
+    Copies are exact, so they share ``landed_at``; deduplicating on
+    (``sample_id``, landing time) under a watermark on landing time keeps
+    the dedupe state bounded by the landing delay.
+    """
+    landed = samples.withColumn("__landed", F.col("landed_at").cast("timestamp"))
+    return (landed.withWatermark("__landed", landing_delay)
+            .dropDuplicates(["sample_id", "__landed"]).drop("__landed"))
+
+
+def write_batches(rows: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
+    """Append each micro-batch to ``target/batch=<id>``; a replayed batch rewrites its own folder."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()

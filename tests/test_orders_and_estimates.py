@@ -119,3 +119,10 @@ def test_machine_down_risk_is_a_probability_per_machine(spark):
     assert risk.DownRisk.between(0, 1).all()
     history = jobs.status_history_backfill(spark, folder).toPandas()
     assert set(risk.EquipmentId) <= set(history.EquipmentId)
+
+
+def test_ordered_order_feed_row_order(spark):
+    folder = data_dir("sf0.01")
+    rows = [(r.OrderId, r.Sequence) for r in jobs.ordered_order_feed(spark, folder).select("OrderId", "Sequence").collect()]
+    assert rows == sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
+    assert len(rows) == jobs.order_info_feed(spark, folder).count()

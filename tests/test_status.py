@@ -68,3 +68,9 @@ def test_hourly_counts_stream_equals_batch(spark):
     v["HourStart"] = v["observed_at"].dt.floor("h")
     expected = v.groupby(["equipment_id", "HourStart", "time_category"]).size().rename("Samples").reset_index()
     assert_same(streams.status_sample_counts_hourly_stream(spark, folder), expected)
+
+
+def test_ingest_stream_equals_batch(spark):
+    folder = data_dir("sf0.01")
+    streamed = streams.ingest_status_stream(spark, folder)
+    assert_same(streamed.select(*SAMPLE_COLS), jobs.ingest_status_samples(spark, folder).toPandas())
