@@ -1,4 +1,4 @@
-"""Sequential reference models, written row by row in plain Python/pandas.
+"""Sequential models, written row by row in plain Python/pandas.
 
 They follow the documented rules literally and are only fit for small data;
 tests compare the Spark jobs against them.
