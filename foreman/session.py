@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions at run time; timestamps are wall-clock values, so the
@@ -44,17 +45,31 @@ def build_session(master: str | None = None, app_name: str = "foreman",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local run) is a private folder made and registered as the checkpoint dir.
+    Read from ``spark.checkpoint.dir`` or from the folder the session already
+    checkpoints to.  Only a local run that names neither gets a private
+    folder; on a cluster that would be one machine's disk, so the job stops.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="foreman-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    context = spark.sparkContext
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or context.getConf().get("spark.checkpoint.dir", None))
+    current = context.getCheckpointDir()
+    if configured:
+        if not current:
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
+        return current.rstrip("/")
+    if not re.match(r"local(\[|$)", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = tempfile.mkdtemp(prefix="foreman-")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
