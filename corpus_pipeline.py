@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreman.llm.byte_pairs import encode_documents, read_tokenizer
+from foreman.llm.byte_pairs import encode_documents, read_ranks
 from foreman.llm.jaccard import link_similar
 from foreman.llm.language import UNKNOWN, language_of, learn_languages
 from foreman.llm.line_dedup import drop_repeated_lines
@@ -47,7 +47,7 @@ def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, token_ids, decoded``: the training data, and the text that the ids give back."""
-    return encode_documents(docs, read_tokenizer())
+    return encode_documents(docs, read_ranks())
 
 
 STAGES = [

@@ -1,8 +1,8 @@
 """Byte-pair encoding of long texts by tree concatenation.
 
 A long text is halved until its parts are short.  The parts are encoded
-independently, so the tokenizer works on them in parallel, and neighbours are
-then joined pair by pair.  At each join a window over both sides is encoded
+independently, in parallel threads, and neighbours are then joined pair by
+pair.  At each join a window over both sides is encoded
 again and grown until its first tokens are those the left part has there and
 its last tokens those the right part has.  Byte-pair merges on either side of a
 shared token do not depend on each other, so the joined tokens are exactly
@@ -11,46 +11,47 @@ those of the whole text.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from foreman.llm.arrow_text import text_pieces
 from foreman.session import ship_package
 
 PART_BYTES = 8_192
+THREADS = 2
 # The first window reaches further than any special token is long.
 FIRST_REACH = 64
 AGREEING_TOKENS = 2
-# An encoding takes about a hundred times the bytes of its text while it is built.
-PIECE_BYTES = 1 << 20
+# How byte-level BPE splits a text before merging, and the one special token of the vocabulary.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
 class TreeEncoder:
-    """Encodes with a byte-level BPE tokenizer given as the text of its JSON file."""
+    """Encodes with a byte-level BPE vocabulary given as lines of base64 token and rank."""
 
-    def __init__(self, tokenizer_json: str, part_bytes: int = PART_BYTES):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, ranks: bytes, part_bytes: int = PART_BYTES):
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        special = {END_OF_TEXT: max(tokens.values()) + 1}
+        self.tokenizer = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=special)
         self.part_bytes = part_bytes
-        special = {k: v.content for k, v in self.tokenizer.get_added_tokens_decoder().items()}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
-        for token, k in vocabulary.items():
-            # The vocabulary spells each byte as one character.
-            self.lengths[k] = len(special[k].encode()) if k in special else len(token)
+        self.threads = ThreadPoolExecutor(THREADS)
+        self.lengths = np.zeros(len(tokens) + 1, np.int64)
+        for token, rank in (tokens | {k.encode(): v for k, v in special.items()}).items():
+            self.lengths[rank] = len(token)
 
-    def _encode(self, parts: list[bytes]) -> list[np.ndarray]:
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in encoded]
+    def _encode(self, part: bytes) -> np.ndarray:
+        return self.tokenizer.encode_to_numpy(part.decode(), allowed_special="all").astype(np.uint32, copy=False)
 
     def _halves(self, data: bytes) -> list[bytes]:
         if len(data) <= self.part_bytes:
@@ -78,7 +79,7 @@ class TreeEncoder:
         while True:
             before, before_bytes = self._reach(left[1], left[0], reach, from_end=True)
             after, after_bytes = self._reach(right[1], right[0], reach, from_end=False)
-            window, = self._encode([left[0][len(left[0]) - before_bytes:] + right[0][:after_bytes]])
+            window = self._encode(left[0][len(left[0]) - before_bytes:] + right[0][:after_bytes])
             kept = len(left[1]) - before
             left_agrees = kept == 0 or np.array_equal(
                 window[:AGREEING_TOKENS], left[1][kept:kept + AGREEING_TOKENS])
@@ -88,59 +89,57 @@ class TreeEncoder:
                 return left[0] + right[0], np.concatenate([left[1][:kept], window, right[1][after:]])
             reach *= 2
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The token ids of each whole text."""
-        split = [self._halves(t.encode()) for t in texts]
-        flat = iter(self._encode([part for parts in split for part in parts]))
-        out = []
-        for parts in split:
-            level = [(part, next(flat)) for part in parts]
-            while len(level) > 1:
-                odd = level[len(level) // 2 * 2:]
-                level = [self.join(a, b) for a, b in zip(level[::2], level[1::2], strict=False)] + odd
-            out.append(level[0][1])
-        return out
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of a whole text."""
+        parts = self._halves(text.encode())
+        if len(parts) == 1:
+            return self._encode(parts[0])
+        level = list(zip(parts, self.threads.map(self._encode, parts), strict=True))
+        while len(level) > 1:
+            odd = level[len(level) // 2 * 2:]
+            level = [self.join(a, b) for a, b in zip(level[::2], level[1::2], strict=False)] + odd
+        return level[0][1]
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+    def decode(self, ids: np.ndarray) -> str:
+        return self.tokenizer.decode(ids.tolist())
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> TreeEncoder:
-    return TreeEncoder(tokenizer_json)
+def _encoder(ranks: bytes) -> TreeEncoder:
+    return TreeEncoder(ranks)
 
 
-def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
-    """A tokenizer's JSON text from ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """A vocabulary's rank file from ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
-def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, token_ids, decoded`` of every whole text; NULL counts as empty.
 
     ``decoded`` is the text that the ids give back.
     """
     ship_package(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for piece in text_pieces(batches, limit=PIECE_BYTES):
-            ids = encoder.encode([t or "" for t in piece.column("text").to_pylist()])
+        for piece in text_pieces(batches):
+            ids = [encoder.encode(t or "") for t in piece.column("text").to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             values = pa.array(np.concatenate(ids).astype(np.int32))
             yield pa.record_batch({"doc_id": piece.column("doc_id"),
                                    "token_ids": pa.ListArray.from_arrays(pa.array(offsets), values),
-                                   "decoded": pa.array(encoder.decode(ids), pa.string())})
+                                   "decoded": pa.array([encoder.decode(i) for i in ids], pa.string())})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, token_ids array<int>, decoded string")
 
 
-def encoding_digests(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+def encoding_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: encodings small enough to compare and store."""
-    encoded = encode_documents(documents, tokenizer_json)
+    encoded = encode_documents(documents, ranks)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return encoded.mapInArrow(_digest, schema)
 

@@ -39,7 +39,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all documents' encodings; the tokenizer is the one in TOKENIZER_DIR."""
-    return byte_pairs.encoding_digests(read_corpus(spark, data_dir, "documents"), byte_pairs.read_tokenizer())
+    return byte_pairs.encoding_digests(read_corpus(spark, data_dir, "documents"), byte_pairs.read_ranks())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
