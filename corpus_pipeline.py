@@ -23,10 +23,9 @@ LEAST_LANGUAGE_SCORE = 0.25
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that no language of the corpus explains."""
     found = language_of(learn_languages(docs))
-    return (docs.withColumn("found_language", found)
-            .where((F.col("found_language.lang") != UNKNOWN)
-                   & (F.col("found_language.score") >= LEAST_LANGUAGE_SCORE))
-            .select(docs.columns))
+    return (docs.select(F.struct("*").alias("document"), found.alias("found"))
+            .where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+            .select("document.*"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def fingerprint(text: str) -> str:
             lengths = np.diff(np.append(edges, len(chars)))
             offsets = np.arange(low, high) - np.repeat(starts, lengths)
             sums = np.add.reduceat(_mix((chars + np.uint64(1)) * _STEP + offsets.astype(np.uint64)), edges)
-            sums[0] += open_sum[level]
+            sums[:1] += open_sum[level]
             ended = len(cuts) and cuts[-1] == len(chars)
             signatures[level].append(sums if ended else sums[:-1])
             open_sum[level] = np.uint64(0) if ended else sums[-1]

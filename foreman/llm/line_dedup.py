@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foreman.llm.tables import with_text
 from foreman.session import checkpointed, run_dir
 
 MAX_REPEATS = 6
@@ -145,7 +146,7 @@ def repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> Data
 
 
 def drop_repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The documents with repeated lines removed from ``text``; columns as before, plus ``lines`` and ``lines_dropped``.
+    """The documents with repeated lines removed from ``text``; columns as before, plus ``n_lines`` and ``n_lines_dropped``.
 
     A line that occurs more than ``max_repeats`` times stays only at its first
     place, in the document with the smallest id; lines up to MAX_EDITS edits
@@ -153,23 +154,17 @@ def drop_repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) ->
     be with an empty text.  A NULL text stays NULL, with 0 lines.  Rows that
     repeat an id and text are treated alike.
     """
-    found = repeated_lines(documents.select("doc_id", "text"), max_repeats).select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "exact", "near")
-    joined = documents.join(found, (F.col("doc_id") == F.col("found_id"))
-                            & (F.xxhash64("text") == F.col("found_hash")), "left")
+    documents_by_text = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text",
+                                         F.struct("*").alias("document"))
+    found = repeated_lines(documents.select("doc_id", "text"), max_repeats)
+    joined = documents_by_text.join(found, ["doc_id", "text_hash"], "left")
     lines = F.split("text", "\n", -1)
     variants = F.transform(
         F.filter("near", lambda c: within_edits(F.get(lines, c["place"]), c["frequent_line"])), lambda c: c["place"])
-    dropped = F.array_union(F.coalesce("exact", F.array().cast("array<int>")),
-                            F.coalesce(variants, F.array().cast("array<int>")))
-    concerned = F.col("found_id").isNotNull()
+    none = F.array().cast("array<int>")
+    dropped = F.array_union(F.coalesce("exact", none), F.coalesce(variants, none))
     kept = F.array_join(F.filter("split_lines", lambda line, k: ~F.array_contains("dropped", k)), "\n")
-    result = (joined.withColumn("dropped", F.when(concerned, dropped)).withColumn("split_lines", lines)
-              .withColumn("text", F.when(concerned, kept).otherwise(F.col("text")))
-              .withColumn("lines", F.coalesce(F.size("split_lines"), F.lit(0)))
-              .withColumn("lines_dropped", F.coalesce(F.size("dropped"), F.lit(0))))
-    if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        result = result.withColumn("n_chars", F.when(F.size("dropped") > 0, F.length("text").cast(kind))
-                                   .otherwise(F.col("n_chars")))
-    return result.select(*documents.columns, "lines", "lines_dropped")
+    joined = (joined.withColumn("dropped", dropped).withColumn("split_lines", lines)
+              .withColumn("text", F.when(F.size("dropped") > 0, kept).otherwise(F.col("text"))))
+    return with_text(joined, documents, n_lines=F.coalesce(F.size("split_lines"), F.lit(0)),
+                     n_lines_dropped=F.size("dropped"))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foreman.llm.tables import with_text
 from foreman.session import checkpointed, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -126,10 +127,10 @@ def mixed_texts(documents: DataFrame, taken: DataFrame) -> DataFrame:
     all treated as one of them is.
     """
     ship_package(documents.sparkSession)
-    columns = documents.columns
-    amounts = taken.where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "size", "taken")
-    amounts = amounts.groupBy("mixed_id").agg(F.max_by("size", "taken").alias("size"), F.max("taken").alias("taken"))
-    joined = documents.join(amounts, documents["doc_id"] == amounts["mixed_id"]).drop("mixed_id")
+    amounts = (taken.where("taken > 0").groupBy("doc_id")
+               .agg(F.max_by("size", "taken").alias("size"), F.max("taken").alias("taken")))
+    # The documents travel as one column, as theirs may have any name.
+    joined = documents.select("doc_id", "text", F.struct("*").alias("document")).join(amounts, "doc_id")
 
     @F.pandas_udf("string")
     def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
@@ -141,7 +142,4 @@ def mixed_texts(documents: DataFrame, taken: DataFrame) -> DataFrame:
     whole = F.array_repeat(F.col("text"), F.floor(F.col("taken") / F.col("size")).cast("int"))
     cut = joined.where(rest > 0).withColumn("text", F.concat_ws("\n", whole, first_words("text", rest)))
     uncut = joined.where(rest == 0).withColumn("text", F.concat_ws("\n", whole))
-    mixed = uncut.unionByName(cut)
-    if "n_chars" in columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(columns)
+    return with_text(uncut.unionByName(cut), documents)

@@ -94,32 +94,35 @@ def _calibrated(view: View, features: np.ndarray, labels: np.ndarray) -> View:
 
 
 def co_train(views: list[np.ndarray], labels: np.ndarray, pool: list[np.ndarray],
-             rounds: int = 4, share: float = 0.05) -> tuple[list[View], float]:
+             rounds: int = 4, share: float = 0.1, sure: float = 0.97) -> tuple[list[View], float]:
     """The two calibrated views and the log-odds of a good document.
 
-    In each round a view hands over the ``share`` of the pool that it is surest
-    of, good and bad in the proportion of the labels.  Every fourth label is
-    kept for the calibration.
+    In each round a view hands over at most ``share`` of the pool, the rows it
+    is surest of, and of these only the ones whose calibrated probability
+    reaches ``sure``: a view that knows little passes on little.  Every fourth
+    label is kept for the calibration.
     """
     held = np.arange(len(labels)) % 4 == 3
     good = (labels.sum() + 1) / (len(labels) + 2)
     sets = [(v[~held], labels[~held]) for v in views]
     left = np.arange(len(pool[0]))
+
+    def fitted(k: int) -> View:
+        return _calibrated(fit_view(*sets[k]), views[k][held], labels[held])
+
     for _ in range(rounds):
         handed = []
         for k in (0, 1):
-            order = np.argsort(fit_view(*sets[k]).logit(pool[k][left]))
-            count = int(share * len(pool[0]))
-            bad = min(int(round(count * (1 - good))), len(order))
-            best = order[max(bad, len(order) - (count - bad)):]
-            handed.append((np.concatenate([left[order[:bad]], left[best]]),
-                           np.concatenate([np.zeros(bad), np.ones(len(best))])))
+            chance = 1 / (1 + np.exp(-np.clip(fitted(k).logit(pool[k][left]), -30, 30)))
+            confidence = np.maximum(chance, 1 - chance)
+            best = np.argsort(-confidence)[:int(share * len(pool[0]))]
+            best = best[confidence[best] >= sure]
+            handed.append((left[best], (chance[best] > 0.5).astype(float)))
         for k in (0, 1):
             rows, marks = handed[1 - k]
             sets[k] = (np.concatenate([sets[k][0], pool[k][rows]]), np.concatenate([sets[k][1], marks]))
         left = np.setdiff1d(left, np.concatenate([h[0] for h in handed]))
-    fitted = [_calibrated(fit_view(*sets[k]), views[k][held], labels[held]) for k in (0, 1)]
-    return fitted, float(np.log(good / (1 - good)))
+    return [fitted(0), fitted(1)], float(np.log(good / (1 - good)))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
