@@ -151,10 +151,3 @@ def impute_end(start: str | Column, end: str | Column, hours: float,
     e = col(end)
     is_missing = e.isNull() if missing == "null" else (e == sentinel())
     return F.when(is_missing, add_hours(start, hours)).otherwise(e)
-
-
-def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
-    cond = F.lit(True)
-    for a, b in zip(left, right):
-        cond = cond & a.eqNullSafe(b)
-    return cond

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreman.functions.columns import cut
-from foreman.operators.joins import bounded_broadcast
+from foreman.session import checkpointed
 
 PLANNING_CLASS = "Wi-equipment"
 
@@ -23,7 +23,7 @@ def equipment_names(equipment: DataFrame, equipment_class: DataFrame,
     classes = (equipment_class.where(F.col("equip_class_name") == F.lit(class_name))
                .select("equip_class_pk"))
     return (equipment.where(F.col("equip_in_plant") == 1)
-            .join(bounded_broadcast(classes), "equip_class_pk")
+            .join(classes, "equip_class_pk")
             .select(F.col("equip_name").alias("EquipmentName"),
                     F.col("equip_id").alias("EquipmentId"),
                     F.col("equip_superior").alias("EquipmentSuperior")))
@@ -60,7 +60,7 @@ def resolve_resource(df: DataFrame, primary_resources: DataFrame, name_column: s
     ``Name`` exactly.  No match gives NULL; a name listed under several ids
     fails the job, like a scalar subquery returning more than one row.
     """
-    lookup = bounded_broadcast(resource_ids(primary_resources))
+    lookup = resource_ids(primary_resources)
     key = cut(name_column, length)
     joined = df.join(lookup, key == lookup["Name"], "left")
     # The check names the row's own text, so the optimizer cannot evaluate it
@@ -104,7 +104,7 @@ def equipment_rollup(equipment: DataFrame, checkpoint: bool = True) -> DataFrame
                          .otherwise(F.col("dist") + F.col("s_dist")).alias("dist"),
                          (F.col("done") | F.col("s_done")).alias("done")))
         if checkpoint and i % 4 == 3:
-            state = state.checkpoint()
+            state = checkpointed(state)
         if i >= 2 and state.where(~F.col("done")).limit(1).count() == 0:
             break
     names = equipment.select(F.col("equip_pk").alias("r_pk"), F.col("equip_name").alias("Root"))

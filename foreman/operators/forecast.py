@@ -76,7 +76,7 @@ def operation_hours_quality(entries: DataFrame, model=None) -> DataFrame:
     """Held-out mean absolute error of the model beside the training-median baseline."""
     model = model or fit_operation_hours(entries)
     rows = training_rows(entries)
-    median = rows.where(~_is_held_out()).agg(F.percentile("label", 0.5)).first()[0]
+    median = rows.where(~_is_held_out()).agg(F.percentile_approx("label", 0.5)).first()[0]
     held = model.transform(rows.where(_is_held_out())).withColumn("__median", F.lit(median))
     return held.agg(
         F.count(F.lit(1)).alias("HeldOutRows"),
@@ -131,16 +131,37 @@ def _band(c: F.Column) -> F.Column:
     return F.when(c == 0, "0").when(c == 1, "1").when(c == 2, "2").when(c <= 5, "3-5").otherwise("6+")
 
 
+def _ended_hours(history: DataFrame, as_of: str) -> DataFrame:
+    """The machine-hours whose outcome is known at ``as_of``, with their band of recent ``Down`` starts."""
+    from foreman.functions.columns import ntz
+    hours = machine_hours(history, as_of).where(F.col("Hour") < _hour_index(ntz(as_of)))
+    return hours.withColumn("Band", _band(F.col("DownStarts24h")))
+
+
+def down_risk_quality(history: DataFrame, learn_until: str, as_of: str, prior_weight: float = 2.0) -> DataFrame:
+    """The risk table's mean squared error on the hours after it was learned, beside that of a constant risk."""
+    from foreman.functions.columns import ntz
+    past = _ended_hours(history, learn_until)
+    base = past.agg(F.avg("DownNextHour")).first()[0] or 0.0
+    table = past.groupBy("TimeCategory", "Band").agg(
+        ((F.sum("DownNextHour") + prior_weight * base) / (F.count("*") + prior_weight)).alias("Risk"))
+    later = _ended_hours(history, as_of).where(F.col("Hour") >= _hour_index(ntz(learn_until)))
+    scored = later.join(table, ["TimeCategory", "Band"], "left").fillna(base, ["Risk"])
+    error = lambda risk: F.avg((F.col("DownNextHour") - risk) * (F.col("DownNextHour") - risk))
+    return scored.agg(F.count("*").alias("HeldOutHours"), error(F.col("Risk")).alias("ModelError"),
+                      error(F.lit(base)).alias("ConstantError"))
+
+
 def machine_down_risk(history: DataFrame, as_of: str, prior_weight: float = 2.0) -> DataFrame:
     """Each machine's estimated chance that a ``Down`` period starts in the hour after ``as_of``.
 
-    Learned from every earlier machine-hour: the share of hours in which a
+    Learned from the machine-hours that ended by ``as_of``: the share of hours in which a
     ``Down`` period started, per (category in force, band of ``Down`` starts
     in the previous 24 hours), shrunk toward the overall share with
     ``prior_weight`` pseudo-hours.  Scored on each machine's ``as_of`` hour.
     """
     from foreman.functions.columns import ntz
-    past = machine_hours(history, as_of).withColumn("Band", _band(F.col("DownStarts24h")))
+    past = _ended_hours(history, as_of)
     base = past.agg(F.avg("DownNextHour").alias("__base")).first()["__base"] or 0.0
     table = past.groupBy("TimeCategory", "Band").agg(F.count(F.lit(1)).alias("__n"),
                                                      F.sum("DownNextHour").alias("__k"))

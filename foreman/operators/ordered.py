@@ -44,6 +44,7 @@ def carry(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Colum
 
     Rows of a key are ordered by ``order`` (ascending, or descending with
     ``reverse``); ``slice_`` must not decrease along that ascending order.
+    Keys and ``slice_`` must not be NULL.
     ``how`` is ``last`` (the nearest non-NULL value) or ``max``.  With
     ``inclusive`` the current row takes part, else only rows strictly before.
 
@@ -77,7 +78,7 @@ def carry(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Colum
 
     cond = F.col(_SLICE) == F.col("__k_slice")
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = cond & (F.col(k) == F.col(f"__k_{k}"))
     joined = d.join(slices, cond, "left")
     if how == "last":
         result = F.coalesce(F.col(_INNER), F.col(_BEFORE))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from foreman.functions.columns import (days_from_duration, fill_defaults, impute_end,
                                        sentinel)
-from foreman.operators.joins import bounded_broadcast
 
 PROC_TIME_TYPE = "Res. Specific Rate Per Hour"
 RATE_PROPERTY = "TheoreticalRate"
@@ -67,8 +66,8 @@ def order_chain(mes_orders: DataFrame, entries: DataFrame, equipment_spec: DataF
         *[F.col(c).alias(f"e_{c}") for c in entries.columns])
     spec = equipment_spec.where(F.col("name").isNotNull()).select(
         F.col("pom_entry_pk").alias("s_entry"), F.col("name").alias("s_name"))
-    names = bounded_broadcast(planning_equipment.select(
-        F.col("EquipmentName").alias("q_name"), F.col("EquipmentId").alias("q_EquipmentId")))
+    names = planning_equipment.select(
+        F.col("EquipmentName").alias("q_name"), F.col("EquipmentId").alias("q_EquipmentId"))
     work = mes_orders.where(F.col("ERP_ID").isNotNull()).select(
         F.col("pom_order_pk").alias("w_pom_order_pk"), F.col("ERP_ID").alias("w_ERP_ID"))
     headers = mes_orders.select(*[F.col(c).alias(f"h_{c}") for c in mes_orders.columns])
@@ -224,7 +223,3 @@ def status_codes(codes: DataFrame, code_column: str = "id") -> DataFrame:
     """A status code list for the scheduler: ``Name``, ``Description`` ('' for NULL)."""
     return codes.select(F.col(code_column).alias("Name"),
                         F.coalesce(F.col("Description"), F.lit("")).alias("Description"))
-
-
-def is_sentinel(c: str) -> Column:
-    return F.col(c) == sentinel()

@@ -13,9 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreman.functions.columns import (add_days, add_hours, cut, minutes_crossed, ntz,
+from foreman.functions.columns import (add_days, add_hours, cut, epoch_micros, minutes_crossed, ntz,
                                        sentinel)
-from foreman.operators.joins import bounded_broadcast
 from foreman.operators.ordered import carry, time_slice
 from foreman.operators.status import LEVELS, ORDER
 from foreman.sources.schemas import PERIODS
@@ -25,7 +24,6 @@ STATUS_KEY = ["ResourceId", "TimeCategory", "Level1", "Level2", "Level3", "Level
 PUBLISHED_DATASET = 15
 RETENTION_DAYS = 5
 # Scheduler calendar states by time-category name.
-DEFAULT_STATES = {"Run": 1, "Down": 2}
 
 
 def period_details(periods: DataFrame, primary_resources: DataFrame, planning_equipment: DataFrame) -> DataFrame:
@@ -36,9 +34,9 @@ def period_details(periods: DataFrame, primary_resources: DataFrame, planning_eq
     rows.  ``MinutesInState`` counts minute boundaries crossed; NULL while open.
     """
     res = primary_resources.select(F.col("Id").alias("__rid"), F.col("Name").alias("__rname"))
-    names = bounded_broadcast(planning_equipment.select(F.col("EquipmentName").alias("__ename"),
-                                                        F.col("EquipmentId").alias("Name")))
-    joined = (periods.join(bounded_broadcast(res), periods["ResourceId"] == F.col("__rid"))
+    names = planning_equipment.select(F.col("EquipmentName").alias("__ename"),
+                                                        F.col("EquipmentId").alias("Name"))
+    joined = (periods.join(res, periods["ResourceId"] == F.col("__rid"))
               .join(names, F.col("__rname") == F.col("__ename")))
     return joined.select("Id", "ResourceId", "FromDate", "ToDate",
                          minutes_crossed("FromDate", "ToDate").alias("MinutesInState"),
@@ -81,29 +79,30 @@ def open_periods(periods: DataFrame, opens: DataFrame) -> DataFrame:
     return periods.select(*PERIOD_COLUMNS).unionByName(new)
 
 
-def _earliest_close(periods: DataFrame, closes: DataFrame, strictly_after: bool,
-                    slice_seconds: int) -> DataFrame:
-    """For each open period, the earliest matching close at or after (or after) its start.
+def _with_next_close(open_rows: DataFrame, closes: DataFrame, strictly_after: bool,
+                     slice_seconds: int) -> DataFrame:
+    """Each open period with the earliest matching close at or after (or after) its start.
 
     An as-of lookup written as one ordered scan: periods and closes of one
     status key are merged into a single time line, and each open period takes
     the nearest close that follows it.  The scan runs backwards through time
     in slices (see ``operators.ordered``), so a busy status key is spread
-    over many tasks and no pairs of periods and closes are ever formed.
+    over many tasks and no pairs of periods and closes are ever formed.  The
+    period's row travels along the line, so nothing is looked up by its id.
     """
-    open_rows = periods.where(F.col("ToDate").isNull() & F.col("ResourceId").isNotNull())
+    row = F.struct(*PERIOD_COLUMNS)
+    closes = closes.where(F.col("ResourceId").isNotNull())
     line = (open_rows.select(*STATUS_KEY, F.col("FromDate").alias("__t"), F.lit(1).alias("__kind"),
-                             F.col("Id").alias("__id"), F.lit(None).cast("timestamp_ntz").alias("__close"))
+                             row.alias("__row"), F.lit(None).cast("timestamp_ntz").alias("__close"))
             .unionByName(closes.select(*STATUS_KEY, F.col("CloseAt").alias("__t"), F.lit(0).alias("__kind"),
-                                       F.lit(None).cast("long").alias("__id"),
-                                       F.col("CloseAt").alias("__close"))))
+                                       F.col("CloseAt").alias("__close")), allowMissingColumns=True))
     # Scanning backwards in time, a close at the same instant as a period's
     # start counts when "at or after" (close sorts later, so it is seen first).
     kind = F.col("__kind") if strictly_after else (1 - F.col("__kind"))
     line = line.withColumn("__tie", kind)
     found = carry(line, STATUS_KEY, ["__t", "__tie"], F.col("__close"),
                   time_slice("__t", slice_seconds), "__next", reverse=True, inclusive=True)
-    return found.where(F.col("__kind") == 1).select(F.col("__id").alias("__pid"), "__next")
+    return found.where(F.col("__kind") == 1).select("__row.*", "__next")
 
 
 def close_periods(periods: DataFrame, closes: DataFrame, strictly_after: bool = False,
@@ -113,15 +112,14 @@ def close_periods(periods: DataFrame, closes: DataFrame, strictly_after: bool =
     The period's ``ToDate`` becomes the earliest matching close not before
     its ``FromDate`` (strictly after with ``strictly_after``) and
     ``Consumed`` 0.  Duplicate open periods all close; periods with a NULL
-    resource never do; no match changes nothing.
+    resource never do; no match changes nothing.  Periods may share an id.
     """
-    nxt = _earliest_close(periods, closes, strictly_after, slice_seconds)
-    joined = periods.join(nxt, periods["Id"] == nxt["__pid"], "left")
+    may_close = F.col("ToDate").isNull() & F.col("ResourceId").isNotNull()
+    found = _with_next_close(periods.where(may_close), closes, strictly_after, slice_seconds)
     closing = F.col("__next").isNotNull()
-    return joined.select(*[
-        F.when(closing, F.col("__next")).otherwise(F.col("ToDate")).alias("ToDate") if c == "ToDate"
-        else F.when(closing, F.lit(0)).otherwise(F.col("Consumed")).alias("Consumed") if c == "Consumed"
-        else F.col(c) for c in PERIOD_COLUMNS])
+    found = (found.withColumn("Consumed", F.when(closing, F.lit(0)).otherwise(F.col("Consumed")))
+             .withColumn("ToDate", F.col("__next")))
+    return periods.where(~may_close).select(*PERIOD_COLUMNS).unionByName(found.select(*PERIOD_COLUMNS))
 
 
 def record_status_periods(periods: DataFrame, opens: DataFrame, slice_seconds: int = 3600) -> DataFrame:
@@ -171,7 +169,7 @@ def calendar_exceptions(periods: DataFrame, calendar_states: DataFrame, offset_h
     NULL ``StateId``); an open end becomes ``FromDate + offset_hours``, NULL
     without an offset.
     """
-    states = bounded_broadcast(calendar_states.select(F.col("Id").alias("StateId"), F.col("Name").alias("__state")))
+    states = calendar_states.select(F.col("Id").alias("StateId"), F.col("Name").alias("__state"))
     joined = periods.join(states, periods["TimeCategory"] == F.col("__state"), "left")
     end = (F.coalesce(F.col("ToDate"), add_hours("FromDate", offset_hours)) if offset_hours is not None
            else F.col("ToDate"))
@@ -263,4 +261,26 @@ def _overlap_pairs(hit: DataFrame, earlier: DataFrame, slice_seconds: int) -> Da
         F.col("b_res").alias("ResourceId"), F.col("b_from").alias("OverlapStart"),
         F.when(F.col("a_to").isNull() & F.col("b_to").isNull(), F.lit(None).cast("timestamp_ntz"))
         .otherwise(F.least(F.col("a_end"), b_end)).alias("OverlapEnd"))
-    return res.dropDuplicates(["Id", "OtherId"])
+    return res
+
+
+def period_overlap_summary(periods: DataFrame, as_of: str, slice_seconds: int = 86_400) -> DataFrame:
+    """Per resource with overlapping periods: their pairs, and the minutes before ``as_of`` that two or more share.
+
+    A period shares the time from its start until the latest end among the
+    periods that started before it.  Those stretches can overlap again, so each
+    counts only from where the earlier ones have ended.
+    """
+    pairs = period_overlaps(periods).groupBy("ResourceId").agg(F.count("*").alias("Pairs"))
+    spans = periods.where(F.col("ResourceId").isNotNull()).select(
+        "ResourceId", "Id", "FromDate", F.least(F.coalesce("ToDate", ntz(as_of)), ntz(as_of)).alias("End"))
+    spans = spans.where("End > FromDate")
+    order, day = ["FromDate", "Id"], time_slice("FromDate", slice_seconds)
+    spans = carry(spans, ["ResourceId"], order, F.col("End"), day, "Reach", how="max")
+    shared = spans.where("Reach > FromDate").withColumn("End", F.least("End", "Reach"))
+    shared = carry(shared, ["ResourceId"], order, F.col("End"), day, "Counted", how="max")
+    start = F.greatest("FromDate", "Counted")
+    micros = F.greatest(F.lit(0), epoch_micros(F.col("End")) - epoch_micros(start))
+    minutes = shared.groupBy("ResourceId").agg((F.sum(micros) / 60_000_000).alias("OverlapMinutes"))
+    return pairs.join(minutes, "ResourceId", "left").select(
+        "ResourceId", "Pairs", F.coalesce("OverlapMinutes", F.lit(0.0)).alias("OverlapMinutes"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreman.functions.columns import hours_between, minutes_between, ntz, sentinel, strip_space
-from foreman.operators.joins import bounded_broadcast
 from foreman.operators.ordered import carry, time_slice
 from foreman.operators.orders import COMPLETE
 
@@ -116,8 +115,8 @@ def stoppages(history: DataFrame, slice_seconds: int = 86400) -> DataFrame:
 
 def downtime_by_line(history: DataFrame, equipment: DataFrame) -> DataFrame:
     """Closed ``Down`` hours per line (the machine's superior equipment)."""
-    lines = bounded_broadcast(equipment.select(F.col("equip_pk").alias("__pk"),
-                                               F.col("equip_superior").alias("Line")))
+    lines = equipment.select(F.col("equip_pk").alias("__pk"),
+                                               F.col("equip_superior").alias("Line"))
     down = history.where(F.col("ToDate").isNotNull() & (F.col("TimeCategory") == DOWN))
     return (down.join(lines, down["EquipmentId"] == F.col("__pk"), "left")
             .groupBy("Line").agg(F.countDistinct("EquipmentId").alias("Machines"),

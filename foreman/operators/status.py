@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from foreman.functions.columns import cut, seconds_between
 from foreman.operators.equipment import resolve_resource
-from foreman.operators.joins import bounded_broadcast
 from foreman.operators.ordered import carry, time_slice
 from foreman.session import ship_package
 from foreman.sources.schemas import STATUS_SAMPLES
@@ -45,20 +44,20 @@ def valid_samples(samples: DataFrame, equipment: DataFrame) -> DataFrame:
     Redelivered copies share their ``sample_id`` and are exact copies, so
     keeping any one of them is deterministic.
     """
-    known = bounded_broadcast(known_machines(equipment))
+    known = known_machines(equipment)
     return (samples.join(known, "equipment_id", "left_semi")
             .dropDuplicates(["sample_id"]).select(*SAMPLE_COLUMNS))
 
 
 def known_samples(samples: DataFrame, equipment: DataFrame) -> DataFrame:
     """Samples of known equipment, copies not yet removed (a broadcast semi join)."""
-    known = bounded_broadcast(known_machines(equipment))
+    known = known_machines(equipment)
     return samples.join(known, "equipment_id", "left_semi").select(*SAMPLE_COLUMNS)
 
 
 def quarantined_samples(samples: DataFrame, equipment: DataFrame) -> DataFrame:
     """Samples of machines missing from ``equipment``, once per ``sample_id``."""
-    known = bounded_broadcast(known_machines(equipment))
+    known = known_machines(equipment)
     return (samples.join(known, "equipment_id", "left_anti")
             .dropDuplicates(["sample_id"]).select(*SAMPLE_COLUMNS))
 
@@ -217,7 +216,7 @@ def name_machines(df: DataFrame, equipment: DataFrame, primary_resources: DataFr
     An id without an equipment row, or a used name listed under several
     resource ids, fails the job.
     """
-    names = bounded_broadcast(machine_names(equipment).withColumnRenamed("EquipmentId", "__eq_id"))
+    names = machine_names(equipment).withColumnRenamed("EquipmentId", "__eq_id")
     named = df.join(names, df[id_column] == names["__eq_id"], "left")
     named = named.withColumn(
         "ResourceName",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foreman.operators import equipment as eqp
 from foreman.operators import estimates, forecast, orders, periods, reports, status
-from foreman.session import run_dir
+from foreman.session import checkpointed, run_dir
 from foreman.sources.tables import read_source, write_table
 
 # Site settings used by the scheduled jobs.
@@ -148,7 +148,7 @@ def known_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes, checkpointed: several later branches read them."""
-    return status.status_changes(known_samples(spark, data_dir)).checkpoint()
+    return checkpointed(status.status_changes(known_samples(spark, data_dir)))
 
 
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def _history_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt status history, checkpointed for the reports that read it."""
-    return _history_plan(spark, data_dir).checkpoint()
+    return checkpointed(_history_plan(spark, data_dir))
 
 
 def status_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +209,11 @@ def finalize_periods_on_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, periods.finalize_periods(_periods(spark, data_dir), AS_OF), "finalize_periods")
 
 
+def period_overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resource: how many stored periods overlap, and for how long."""
+    return periods.period_overlap_summary(_periods(spark, data_dir), AS_OF)
+
+
 def mark_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All periods marked consumed."""
     return periods.mark_consumed(_periods(spark, data_dir))
@@ -263,17 +268,17 @@ def record_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_minutes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes per machine, day and time category from the rebuilt history."""
-    return reports.state_minutes_by_day(_history(spark, data_dir), AS_OF)
+    return reports.state_minutes_by_day(_history_plan(spark, data_dir), AS_OF)
 
 
 def downtime_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed downtime by first and second reason level."""
-    return reports.downtime_by_reason(_history(spark, data_dir))
+    return reports.downtime_by_reason(_history_plan(spark, data_dir))
 
 
 def machine_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of tracked time each machine spent running."""
-    return reports.machine_availability(_history(spark, data_dir), AS_OF)
+    return reports.machine_availability(_history_plan(spark, data_dir), AS_OF)
 
 
 def flapping_machines_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +288,7 @@ def flapping_machines_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mtbf_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, mean repair minutes and mean hours between failures per machine."""
-    return reports.mtbf_mttr(_history(spark, data_dir))
+    return reports.mtbf_mttr(_history_plan(spark, data_dir))
 
 
 def stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +298,7 @@ def stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downtime_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed downtime hours per production line."""
-    return reports.downtime_by_line(_history(spark, data_dir), _t(spark, data_dir, "equipment"))
+    return reports.downtime_by_line(_history_plan(spark, data_dir), _t(spark, data_dir, "equipment"))
 
 
 def order_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +377,7 @@ def approx_machines_per_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_period_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate period length quantiles per time category."""
-    return estimates.period_length_quantiles(_history(spark, data_dir))
+    return estimates.period_length_quantiles(_history_plan(spark, data_dir))
 
 
 def approx_top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,3 +513,9 @@ def load_mes_extract(spark: SparkSession, data_dir: str, target: str | None = No
 def machine_down_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's estimated chance of going down in the hour after the as-of time."""
     return forecast.machine_down_risk(_history(spark, data_dir), AS_OF)
+
+
+def machine_down_risk_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the risk of going down is predicted in the last week, beside a constant risk."""
+    return forecast.down_risk_quality(_history(spark, data_dir), "2026-06-22 00:00:00", AS_OF)
+

@@ -2,9 +2,9 @@
 
 Each job starts its stream with an ``availableNow`` trigger over the sample
 files of a data location, waits for it to drain, and returns the table its
-sink maintains.  Checkpoints and sink tables live in a fresh folder under the
-session's shared checkpoint dir; pointing a later run at the same folders
-resumes from the checkpoint instead.
+sink maintains.  Checkpoints and sink tables live in ``base``; a later run
+with the same ``base`` resumes where the last one stopped.  Without one, a
+fresh folder under the session's shared checkpoint dir is used.
 """
 
 from __future__ import annotations
@@ -16,56 +16,51 @@ from foreman.sources.tables import read_source, read_status_stream, table_path
 from foreman.streaming import monitor
 
 
-def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+# A backlog is worked off in micro-batches of so many files, which bounds the rows held per machine.
+MAX_FILES = 64
+DRAIN = {"availableNow": True}
+
+
+def _stream(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES) -> DataFrame:
     return read_status_stream(spark, table_path(data_dir, "status_samples"), max_files_per_trigger=max_files)
 
 
-def run_status_monitor(spark: SparkSession, data_dir: str, base: str, trigger: dict | None = None,
-                       max_files: int | None = None) -> DataFrame:
+def status_monitor_stream(spark: SparkSession, data_dir: str, base: str | None = None,
+                          max_files: int = MAX_FILES) -> DataFrame:
+    """Status periods tracked by the streaming monitor over all landed samples."""
+    base = base or run_dir(spark, "status_monitor")
     equipment = read_source(spark, "equipment", data_dir)
     resources = read_source(spark, "primary_resources", data_dir)
     events = monitor.track_status(_stream(spark, data_dir, max_files), equipment)
-    query = monitor.write_period_stream(events, f"{base}/periods", f"{base}/checkpoint", equipment, resources,
-                                        trigger or {"availableNow": True})
-    query.awaitTermination()
+    monitor.write_period_stream(events, f"{base}/periods", f"{base}/checkpoint", equipment, resources,
+                                DRAIN).awaitTermination()
     return monitor.read_period_table(spark, f"{base}/periods")
 
 
-def status_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status periods tracked by the streaming monitor over all landed samples."""
-    return run_status_monitor(spark, data_dir, run_dir(spark, "status_monitor"))
-
-
-def live_machine_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_machine_status_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The live status board: each machine's latest status, maintained by a stream."""
-    base = run_dir(spark, "live_status")
+    base = base or run_dir(spark, "live_status")
     equipment = read_source(spark, "equipment", data_dir)
     updates = monitor.latest_status_updates(_stream(spark, data_dir), equipment)
-    monitor.write_update_log(updates, f"{base}/table", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
+    monitor.write_update_log(updates, f"{base}/table", f"{base}/checkpoint", DRAIN).awaitTermination()
     return monitor.read_update_log(spark, f"{base}/table", ["equipment_id"])
 
 
-def status_sample_counts_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples per machine, hour and category, maintained by a stream."""
-    base = run_dir(spark, "hourly_counts")
-    equipment = read_source(spark, "equipment", data_dir)
-    updates = monitor.hourly_count_updates(_stream(spark, data_dir), equipment)
-    monitor.write_update_log(updates, f"{base}/table", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
-    return monitor.read_update_log(spark, f"{base}/table", ["equipment_id", "HourStart", "time_category"])
+def _land(spark: SparkSession, data_dir: str, base: str, max_files: int) -> str:
+    monitor.land_samples(_stream(spark, data_dir, max_files), f"{base}/landed", f"{base}/checkpoint",
+                         read_source(spark, "equipment", data_dir), DRAIN).awaitTermination()
+    return f"{base}/landed"
 
 
-def ingest_status_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Land samples from the stream: valid ones to one table, unknown machines to quarantine.
+def status_sample_counts_hourly_stream(spark: SparkSession, data_dir: str, base: str | None = None,
+                                       max_files: int = MAX_FILES) -> DataFrame:
+    """Samples per machine, hour and category, maintained by a stream."""
+    return monitor.read_hourly_counts(
+        spark, _land(spark, data_dir, base or run_dir(spark, "hourly_counts"), max_files))
 
-    Gives the same valid rows as the batch ingest; rerunning on the same
-    folders resumes from the checkpoints.
-    """
-    base = base or run_dir(spark, "ingest_stream")
-    equipment = read_source(spark, "equipment", data_dir)
-    stream = _stream(spark, data_dir)
-    valid = monitor.unique_samples(monitor.accepted_samples(stream, equipment))
-    quarantine = monitor.unique_samples(monitor.quarantined_stream(stream, equipment))
-    for rows, name in ((valid, "samples"), (quarantine, "quarantine")):
-        monitor.write_batches(rows, f"{base}/{name}", f"{base}/{name}_checkpoint",
-                              {"availableNow": True}).awaitTermination()
-    return spark.read.parquet(f"{base}/samples").drop("batch")
+
+def ingest_status_samples(spark: SparkSession, data_dir: str, base: str | None = None,
+                          max_files: int = MAX_FILES) -> DataFrame:
+    """Land samples from the stream: valid ones in one table, those of unknown machines in quarantine."""
+    return monitor.read_landed_samples(
+        spark, _land(spark, data_dir, base or run_dir(spark, "ingest_samples"), max_files))

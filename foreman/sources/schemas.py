@@ -62,7 +62,7 @@ CALENDAR = _schema(("ResourceId", L), ("TemplateId", L), ("StateId", L), ("IsExc
                    ("FromDate", T), ("ToDate", T), ("ReferenceDate", T), ("ReferenceDateType", I),
                    ("Efficiency", D), ("CostFactor", D), ("DatasetId", I))
 CALENDAR_STATES = _schema(("Id", L), ("Name", S))
-SETTINGS = _schema(("DowntimeOffsetHours", D))
+
 STATUS_CODES = _schema(("id", S), ("Description", S))
 STATUS_LIST = _schema(("Name", S), ("Description", S))
 RESOURCE_GROUPS = _schema(("Name", S))
@@ -72,8 +72,6 @@ ORDER_RESOURCES = _schema(("OrderNo", S), ("OpNo", I), ("Resource", S), ("Automa
 SCHEDULE_ORDERS = _schema(("MesOrderPk", L), ("OrderNo", S), ("OperationName", S), ("OpNo", I),
                           ("DueDate", T), ("MidBatchQuantity", D), ("OrderStatus", S),
                           ("MesOperationPk", L), ("OperationProgress", S), ("ProcessTimeType", S))
-SCHEDULE_ORDER_ACTUALS = _schema(("SetupStart", T), ("StartTime", T), ("EndTime", T),
-                                 ("MidBatchTime", T), ("UseActualTimes", I))
 
 # Input tables of the nightly extract, by name.
 SOURCE_TABLES: dict[str, StructType] = {
@@ -90,20 +88,3 @@ SOURCE_TABLES: dict[str, StructType] = {
     "primary_resources": PRIMARY_RESOURCES,
     "periods": PERIODS,
 }
-
-# Columns each source guarantees to be filled; used by load checks.
-NEVER_NULL: dict[str, tuple[str, ...]] = {
-    "equipment_class": ("equip_class_pk",),
-    "equipment": ("equip_pk", "equip_id", "equip_name"),
-    "mes_orders": ("pom_order_pk", "pom_order_id"),
-    "entries": ("pom_entry_pk", "pom_entry_id", "pom_order_pk"),
-    "equipment_spec": ("pom_entry_pk",),
-    "segment_properties": ("PS", "PS_VER", "PPR", "PPR_VER", "name"),
-    "tool_spec": ("ps", "NUM"),
-    "tool_item": ("SPEC_NUM", "id"),
-    "tool_version": ("TOOL_DEF_ID",),
-    "status_samples": ("sample_id", "equipment_id", "observed_at", "landed_at", "time_category"),
-    "primary_resources": ("Id",),
-    "periods": ("Id", "FromDate", "IsException", "TimeCategory", "Level1", "Level2", "Level3",
-                "Level4", "Consumed"),
-}

@@ -59,10 +59,6 @@ def read_source(spark: SparkSession, table: str, location: str, format: str = "p
     return conform(df, declared, table)
 
 
-def read_tables(spark: SparkSession, location: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_source(spark, name, location) for name in names}
-
-
 def write_table(df: DataFrame, target: str, format: str = "parquet", mode: str = "overwrite",
                 partition_by: Iterable[str] | None = None) -> None:
     """Persist a result table; ``overwrite`` replaces earlier content."""

@@ -1,7 +1,7 @@
 """Continuous status tracking with checkpointed per-machine state.
 
 Samples land as files and are read as a stream.  Samples of unknown machines
-are quarantined by a stream-static anti join.  Per machine, a state holds the
+go to a quarantine table (``land_samples``).  Per machine, a state holds the
 last accepted position (``observed_at``, ``sample_id``), the status of the
 open period and its id and start; every micro-batch emits the periods that
 open and the periods that close.  The sinks write each micro-batch to its
@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from foreman.functions.columns import cut
 from foreman.operators.status import LEVELS, SAMPLE_COLUMNS, known_machines, name_machines
 from foreman.session import ship_package
+from foreman.sources.schemas import STATUS_SAMPLES
 
 EVENT_SCHEMA = ("Id long, EquipmentId long, FromDate timestamp_ntz, ToDate timestamp_ntz, "
                 "TimeCategory string, Level1 string, Level2 string, Level3 string, Level4 string")
@@ -34,10 +35,6 @@ def accepted_samples(stream: DataFrame, equipment: DataFrame) -> DataFrame:
     return stream.join(known_machines(equipment), "equipment_id", "left_semi")
 
 
-def quarantined_stream(stream: DataFrame, equipment: DataFrame) -> DataFrame:
-    return stream.join(known_machines(equipment), "equipment_id", "left_anti")
-
-
 def _micros(series: pd.Series) -> list[int]:
     return series.astype("datetime64[us]").astype("int64").tolist()
 
@@ -141,21 +138,6 @@ def latest_status_updates(stream: DataFrame, equipment: DataFrame) -> DataFrame:
             .select(*[F.col(f"__s.{c}").alias(c) for c in SAMPLE_COLUMNS]))
 
 
-def hourly_count_updates(stream: DataFrame, equipment: DataFrame, landing_delay: str = "1 hour") -> DataFrame:
-    """Samples per machine, hour and category, late samples included (update mode).
-
-    Redelivered copies are exact copies, landing at the same time, so they
-    are dropped by (sample_id, landed_at) under a watermark on landing
-    time; the dedupe state is evicted once landing time has moved on.
-    """
-    samples = accepted_samples(stream, equipment).withColumn("__landed", F.col("landed_at").cast("timestamp"))
-    unique = (samples.withWatermark("__landed", landing_delay)
-              .dropDuplicates(["sample_id", "__landed"]))
-    hour = F.date_trunc("hour", F.col("observed_at")).cast("timestamp_ntz")
-    return unique.groupBy("equipment_id", hour.alias("HourStart"), "time_category").agg(
-        F.count(F.lit(1)).alias("Samples"))
-
-
 def write_update_log(updates: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
     """Write each micro-batch's updated rows to ``target/batch=<id>`` (idempotent per batch)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -175,22 +157,54 @@ def read_update_log(spark: SparkSession, target: str, keys: list[str]) -> DataFr
         *[F.col(c) if c in keys else F.col(f"__r.{c}").alias(c) for c in cols])
 
 
-def unique_samples(samples: DataFrame, landing_delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies from a sample stream.
+def _unseen(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
+    """The batch's samples, once each, that no earlier batch has landed.
 
-    Copies are exact, so they share ``landed_at``; deduplicating on
-    (``sample_id``, landing time) under a watermark on landing time keeps
-    the dedupe state bounded by the landing delay.
+    Copies of a sample are exact, so they share its landing time, and only the
+    stored samples of the batch's own landing days can hold one.  A replayed
+    batch leaves out what it stored itself the first time.
     """
-    landed = samples.withColumn("__landed", F.col("landed_at").cast("timestamp"))
-    return (landed.withWatermark("__landed", landing_delay)
-            .dropDuplicates(["sample_id", "__landed"]).drop("__landed"))
-
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(["sample_id"]).withColumn("landed_on", F.to_date("landed_at"))
+    if batch_id == 0:
+        return batch
+    days = [row[0] for row in batch.select("landed_on").distinct().collect()]
+    stored = (spark.read.schema("sample_id long, batch long, landed_on date").parquet(landed)
+              .where((F.col("batch") < batch_id) & F.col("landed_on").isin(days)))
+    return batch.join(stored.select("sample_id"), "sample_id", "left_anti")
+
+
+def land_samples(stream: DataFrame, target: str, checkpoint: str, equipment: DataFrame,
+                 trigger: dict | None = None):
+    """Store every sample once, however late it or its copies arrive.
+
+    Per micro-batch, samples of known machines go to ``target/samples``, the
+    others to ``target/quarantine``, and how many samples each machine, hour
+    and category gained goes to ``target/hourly``.  Each batch has folders of
+    its own, so a replayed batch rewrites them and nothing is counted twice.
+    """
+    known = known_machines(equipment)
 
-def write_batches(rows: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
-    """Append each micro-batch to ``target/batch=<id>``; a replayed batch rewrites its own folder."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        batch = batch.persist()
+        for name, how in (("samples", "left_semi"), ("quarantine", "left_anti")):
+            rows = _unseen(batch.join(known, "equipment_id", how), batch_id, f"{target}/{name}")
+            rows.write.mode("overwrite").partitionBy("landed_on").parquet(f"{target}/{name}/batch={batch_id}")
+        new = (batch.sparkSession.read.schema(batch.schema).parquet(f"{target}/samples/batch={batch_id}"))
+        hour = F.date_trunc("hour", F.col("observed_at")).cast("timestamp_ntz")
+        (new.groupBy("equipment_id", hour.alias("HourStart"), "time_category").agg(F.count("*").alias("Samples"))
+         .write.mode("overwrite").parquet(f"{target}/hourly/batch={batch_id}"))
+        batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+
+
+def read_landed_samples(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(STATUS_SAMPLES).parquet(f"{target}/samples").select(*STATUS_SAMPLES.names)
+
+
+def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Samples per machine, hour and category: the sum of what the batches added."""
+    keys = ["equipment_id", "HourStart", "time_category"]
+    return spark.read.parquet(f"{target}/hourly").groupBy(*keys).agg(F.sum("Samples").alias("Samples"))

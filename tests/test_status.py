@@ -72,5 +72,5 @@ def test_hourly_counts_stream_equals_batch(spark):
 
 def test_ingest_stream_equals_batch(spark):
     folder = data_dir("sf0.01")
-    streamed = streams.ingest_status_stream(spark, folder)
+    streamed = streams.ingest_status_samples(spark, folder)
     assert_same(streamed.select(*SAMPLE_COLS), jobs.ingest_status_samples(spark, folder).toPandas())

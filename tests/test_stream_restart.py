@@ -6,7 +6,6 @@ import time
 
 import pandas as pd
 
-from foreman.plans.streams import run_status_monitor
 from foreman.sources.tables import read_source
 from foreman.streaming import monitor
 from tests import models
