@@ -13,7 +13,7 @@ change and the runs between changes are folded independently.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -131,10 +131,10 @@ def _fold_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if differs:
                 accepted = status
             keep.append(differs)
-        yield batch.loc[keep, SAMPLE_COLUMNS]
+        yield batch.loc[keep].drop(columns="__run")
 
 
-def _mark_runs(samples: DataFrame, slice_seconds: int) -> DataFrame:
+def _mark_runs(samples: DataFrame, slice_seconds: int, keys: Sequence[str]) -> DataFrame:
     """Drop exact repeats of the previous sample and number the category runs.
 
     One ordered scan in two levels (see ``operators.ordered``): inside each
@@ -144,7 +144,7 @@ def _mark_runs(samples: DataFrame, slice_seconds: int) -> DataFrame:
     Adds ``__run``, the ``sample_id`` that starts the sample's run of equal
     categories.
     """
-    inside = Window.partitionBy("equipment_id", "__slice").orderBy(*ORDER)
+    inside = Window.partitionBy(*keys, "__slice").orderBy(*ORDER)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = samples.withColumn("__slice", time_slice("observed_at", slice_seconds))
     d = d.select("*", *[F.lag(c).over(inside).alias(f"__lag_{c}") for c in STATUS],
@@ -158,9 +158,9 @@ def _mark_runs(samples: DataFrame, slice_seconds: int) -> DataFrame:
                  F.last("__start_in", ignorenulls=True).over(whole).alias("__slice_last_run"),
                  F.last(F.struct(*[F.col(c) for c in STATUS])).over(whole).alias("__slice_last"))
 
-    across = Window.partitionBy("equipment_id").orderBy("__slice")
+    across = Window.partitionBy(*keys).orderBy("__slice")
     slices = d.where(F.col("__rn") == 1).select(
-        "equipment_id", "__slice", F.col("time_category").alias("__first_cat"),
+        *keys, "__slice", F.col("time_category").alias("__first_cat"),
         F.col("sample_id").alias("__first_sid"), "__slice_last", "__slice_last_run")
     slices = slices.withColumn("__prev_last", F.lag("__slice_last").over(across))
     first_starts = (F.col("__prev_last").isNull()
@@ -168,11 +168,13 @@ def _mark_runs(samples: DataFrame, slice_seconds: int) -> DataFrame:
     slices = slices.withColumn("__first_run", F.when(first_starts, F.col("__first_sid")))
     slices = slices.withColumn("__end_run", F.coalesce(F.col("__slice_last_run"), F.col("__first_run")))
     carried = F.last("__end_run", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    slices = slices.select(F.col("equipment_id").alias("__k_eq"), F.col("__slice").alias("__k_slice"),
+    slices = slices.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col("__slice").alias("__k_slice"),
                            "__prev_last", F.coalesce(F.col("__first_run"), carried).alias("__slice_run"))
 
-    joined = d.join(slices, (F.col("equipment_id") == F.col("__k_eq"))
-                    & (F.col("__slice") == F.col("__k_slice")), "left")
+    same_slice = F.col("__slice") == F.col("__k_slice")
+    for k in keys:
+        same_slice = same_slice & (F.col(k) == F.col(f"__k_{k}"))
+    joined = d.join(slices, same_slice, "left")
     first_row = F.col("__rn") == 1
     same = F.lit(True)
     for c in STATUS:
@@ -181,10 +183,11 @@ def _mark_runs(samples: DataFrame, slice_seconds: int) -> DataFrame:
     has_prev = ~first_row | F.col("__prev_last").isNotNull()
     return (joined.where(~(has_prev & same))
             .withColumn("__run", F.coalesce(F.col("__run_in"), F.col("__slice_run")))
-            .select(*SAMPLE_COLUMNS, "__run"))
+            .select(*SAMPLE_COLUMNS, *[k for k in keys if k not in SAMPLE_COLUMNS], "__run"))
 
 
-def status_changes(samples: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def status_changes(samples: DataFrame, slice_seconds: int = SLICE_SECONDS,
+                   keys: Sequence[str] = ("equipment_id",)) -> DataFrame:
     """Samples at which a machine's status changes; a NULL level matches anything.
 
     Per machine in (``observed_at``, ``sample_id``) order: keep the first
@@ -195,12 +198,14 @@ def status_changes(samples: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Da
     Redelivered copies need not be removed first: a copy equals the sample
     before it, and an exact repeat is never a change.  Samples of unknown
     machines must be filtered out by the caller (``known_samples``).
+    With more ``keys`` than the machine, the comparison starts afresh in each
+    of their groups; those columns stay in the result.
     """
-    prepared = (_mark_runs(samples, slice_seconds)
+    prepared = (_mark_runs(samples, slice_seconds, keys)
                 .repartition("equipment_id", "__run")
                 .sortWithinPartitions("equipment_id", "__run", *ORDER))
     ship_package(samples.sparkSession)
-    return prepared.mapInPandas(_fold_runs, STATUS_SAMPLES)
+    return prepared.mapInPandas(_fold_runs, prepared.drop("__run").schema)
 
 
 def machine_names(equipment: DataFrame) -> DataFrame:
@@ -237,8 +242,15 @@ def status_history(changes: DataFrame, equipment: DataFrame, primary_resources:
     """
     periods = carry(changes, ["equipment_id"], ORDER, F.col("observed_at"),
                     time_slice("observed_at", slice_seconds), "ToDate", reverse=True)
+    return period_table(periods, equipment, primary_resources)
+
+
+def period_table(periods: DataFrame, equipment: DataFrame, primary_resources: DataFrame,
+                 first: Sequence[str] = ()) -> DataFrame:
+    """Status changes with a ``ToDate`` as rows of the period table, after the ``first`` columns."""
     named = name_machines(periods, equipment, primary_resources)
     return named.select(
+        *first,
         F.col("sample_id").alias("Id"),
         F.col("equipment_id").alias("EquipmentId"),
         cut("ResourceName").alias("ResourceName"),

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreman.operators import capacity, effectiveness, estimates, forecast, orders, periods, reports, sessions, status
 from foreman.operators import equipment as eqp
-from foreman.operators import estimates, forecast, orders, periods, reports, status
 from foreman.session import checkpointed, run_dir
 from foreman.sources.tables import read_source, write_table
 
@@ -187,6 +187,15 @@ def status_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, _history_plan(spark, data_dir), "status_history")
 
 
+def monitor_session_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine status periods per monitoring session, written as a period table."""
+    spans = sessions.session_spans(_t(spark, data_dir, "monitor_sessions"))
+    changes = checkpointed(sessions.session_changes(known_samples(spark, data_dir), spans))
+    history = sessions.session_history(changes, spans, _t(spark, data_dir, "equipment"),
+                                       _t(spark, data_dir, "primary_resources"))
+    return _written(spark, history, "session_history")
+
+
 def late_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine: samples that landed after later-observed ones, and the worst lag."""
     return reports.late_sample_report(status.late_samples(valid_samples(spark, data_dir)))
@@ -321,6 +330,35 @@ def scrap_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scrap_rate_by_segment(_t(spark, data_dir, "entries"))
 
 
+def resource_capacity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per day that each scheduler resource can work."""
+    return capacity.resource_capacity_by_day(_t(spark, data_dir, "calendar"))
+
+
+def capacity_vs_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open planned work per workcenter and due week beside its working hours."""
+    return capacity.capacity_vs_load(workcenter_load(spark, data_dir), resource_capacity_by_day(spark, data_dir),
+                                     _t(spark, data_dir, "primary_resources"))
+
+
+def run_rate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theoretical run rates beside the rates that completed operations achieved."""
+    return capacity.run_rate_calibration(_t(spark, data_dir, "entries"), _t(spark, data_dir, "segment_properties"))
+
+
+def oee_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall equipment effectiveness per machine, with its three factors."""
+    return effectiveness.oee_by_machine(_history(spark, data_dir), _t(spark, data_dir, "equipment"),
+                                        _t(spark, data_dir, "entries"), run_rates(spark, data_dir), AS_OF,
+                                        COMPLETED_END_HOURS)
+
+
+def operation_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations interrupted by downtime of their machine."""
+    return effectiveness.operation_downtime(_history(spark, data_dir), _t(spark, data_dir, "equipment"),
+                                            _t(spark, data_dir, "entries"), AS_OF, COMPLETED_END_HOURS)
+
+
 def _mapped_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from foreman.plans.imports import order_fields
     return order_fields(order_info_feed(spark, data_dir))
@@ -487,6 +525,14 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_row_counts(spark)
 
 
+def publish_feed_tables(spark: SparkSession, data_dir: str, schema: str = "scheduler_feeds") -> DataFrame:
+    """Store the five feeds as catalog tables of ``schema``; return the rows found in each."""
+    from foreman.plans import views
+    stored = {"equipment_names": planning_equipment, "order_info_feed": order_info_feed, "run_rates": run_rates,
+              "tool_details": tool_details, "period_details": period_details}
+    return views.publish_tables(spark, {name: feed(spark, data_dir) for name, feed in stored.items()}, schema)
+
+
 def load_mes_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the extract's tables into lake tables, replacing earlier content.
 
@@ -494,9 +540,8 @@ def load_mes_extract(spark: SparkSession, data_dir: str, target: str | None = No
     so a missing or retyped column fails the load up front.  Returns one row
     per table with rows read and rows written.
     """
-    from foreman.sources.schemas import SOURCE_TABLES
-    names = [n for n in SOURCE_TABLES if n != "status_samples"]
-    tables = {n: _t(spark, data_dir, n) for n in names}
+    from foreman.sources.schemas import EXTRACT_TABLES
+    tables = {n: _t(spark, data_dir, n) for n in EXTRACT_TABLES}
     base = target or run_dir(spark, "lake")
     for name, df in tables.items():
         write_table(df, f"{base}/{name}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foreman.operators.effectiveness import long_downtimes
 from foreman.session import run_dir
 from foreman.sources.tables import read_source, read_status_stream, table_path
 from foreman.streaming import monitor
@@ -46,6 +47,18 @@ def live_machine_status_stream(spark: SparkSession, data_dir: str, base: str | N
     return monitor.read_update_log(spark, f"{base}/table", ["equipment_id"])
 
 
+def long_downtime_alerts_stream(spark: SparkSession, data_dir: str, base: str | None = None,
+                                max_files: int = MAX_FILES) -> DataFrame:
+    """Machines that stay down for an hour or more, kept up to date by the status board and the monitor.
+
+    The board's newest sample is the clock.  The board reads first, so the
+    monitor has seen every recovery up to that time.
+    """
+    base = base or run_dir(spark, "downtime_alerts")
+    board = live_machine_status_stream(spark, data_dir, f"{base}/board")
+    return long_downtimes(status_monitor_stream(spark, data_dir, f"{base}/monitor", max_files), board)
+
+
 def _land(spark: SparkSession, data_dir: str, base: str, max_files: int) -> str:
     monitor.land_samples(_stream(spark, data_dir, max_files), f"{base}/landed", f"{base}/checkpoint",
                          read_source(spark, "equipment", data_dir), DRAIN).awaitTermination()

@@ -57,10 +57,13 @@ PERIODS = _schema(("Id", L), ("ResourceId", L), ("TemplateId", L), ("IsException
                   ("ToDate", T), ("TimeCategory", S), ("Level1", S), ("Level2", S), ("Level3", S),
                   ("Level4", S), ("Consumed", I))
 
+MONITOR_SESSIONS = _schema(("session_id", L), ("started_at", T), ("stopped_at", T))
+
 # Scheduler-side tables that the jobs write and read back.
 CALENDAR = _schema(("ResourceId", L), ("TemplateId", L), ("StateId", L), ("IsException", I),
                    ("FromDate", T), ("ToDate", T), ("ReferenceDate", T), ("ReferenceDateType", I),
                    ("Efficiency", D), ("CostFactor", D), ("DatasetId", I))
+RESOURCE_CALENDAR = StructType([StructField("Id", L, True), *CALENDAR.fields])
 CALENDAR_STATES = _schema(("Id", L), ("Name", S))
 
 STATUS_CODES = _schema(("id", S), ("Description", S))
@@ -73,7 +76,7 @@ SCHEDULE_ORDERS = _schema(("MesOrderPk", L), ("OrderNo", S), ("OperationName", S
                           ("DueDate", T), ("MidBatchQuantity", D), ("OrderStatus", S),
                           ("MesOperationPk", L), ("OperationProgress", S), ("ProcessTimeType", S))
 
-# Input tables of the nightly extract, by name.
+# Input tables by name.
 SOURCE_TABLES: dict[str, StructType] = {
     "equipment_class": EQUIPMENT_CLASS,
     "equipment": EQUIPMENT,
@@ -87,4 +90,9 @@ SOURCE_TABLES: dict[str, StructType] = {
     "status_samples": STATUS_SAMPLES,
     "primary_resources": PRIMARY_RESOURCES,
     "periods": PERIODS,
+    "monitor_sessions": MONITOR_SESSIONS,
+    "calendar": RESOURCE_CALENDAR,
 }
+
+# The tables that the nightly extract brings; the others arrive or change during the day.
+EXTRACT_TABLES = [name for name in SOURCE_TABLES if name not in ("status_samples", "monitor_sessions", "calendar")]

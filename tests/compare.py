@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["equipment_class", "equipment", "mes_orders", "entries", "equipment_spec", "segment_properties",
-          "tool_spec", "tool_item", "tool_version", "status_samples", "primary_resources", "periods"]
+          "tool_spec", "tool_item", "tool_version", "status_samples", "primary_resources", "periods",
+          "monitor_sessions", "calendar"]
 
 
 def data_dir(scale: str) -> str:
@@ -37,6 +38,8 @@ def _norm(v):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
