@@ -5,15 +5,17 @@ Samples are ordered per machine by (``observed_at``, ``sample_id``).  A
 status is a time category plus four optional reason levels.  The monitor
 compares each sample with the last *accepted* one and, in its default mode,
 treats a NULL level as equal to anything; that comparison is not transitive,
-so it is a sequential fold (``_fold_runs``).  Two facts keep the fold small
-and parallel: an exact repeat of the previous sample is never a change, and a
-change of time category always is, so the fold restarts at every category
-change and the runs between changes are folded independently.
+so it is a sequential fold.  Three facts keep the fold small and parallel: an
+exact repeat of the previous sample is never a change; a change of time
+category always is, so the fold restarts there; and what a slice of a run
+between such changes makes of any earlier status fits in a short summary
+(``_outcomes``), so the slices of a long run are folded side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from foreman.functions.columns import cut, seconds_between
 from foreman.operators.equipment import resolve_resource
 from foreman.operators.ordered import carry, time_slice
-from foreman.session import ship_package
+from foreman.session import checkpointed, ship_package
 from foreman.sources.schemas import STATUS_SAMPLES
 
 LEVELS = ["level1", "level2", "level3", "level4"]
@@ -104,34 +106,80 @@ def status_changes_strict(samples: DataFrame, slice_seconds: int = SLICE_SECONDS
     return d.where(~_same_as_previous()).select(*SAMPLE_COLUMNS)
 
 
-def _fold_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+_PART = ["equipment_id", "__run", "__slice"]
+
+
+def _differ(accepted: Sequence, levels: Sequence) -> bool:
+    """Whether a level is known on both sides and unequal."""
+    return any(a is not None and b is not None and a != b for a, b in zip(accepted, levels))
+
+
+def _fold_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep the samples that differ from the last kept sample of their run.
 
-    Rows arrive sorted by (machine, run, observed_at, sample_id); the fold
-    state survives across Arrow batches, so a run of any length streams
-    through with bounded memory.  A level differs only when both values are
-    non-NULL and unequal.
+    Rows arrive sorted by part of a run, then time.  ``__accepted`` holds the
+    levels in force before the part, NULL where a run starts; the fold state
+    survives across Arrow batches.
     """
-    current = None
-    accepted = None
+    current = accepted = None
     for batch in batches:
-        keys = list(zip(batch["equipment_id"].tolist(), batch["__run"].tolist()))
-        levels = list(zip(*[batch[c].tolist() for c in LEVELS]))
         keep = []
-        for key, status in zip(keys, levels):
+        for *key, before, status in zip(*[batch[c].tolist() for c in _PART], batch["__accepted"].tolist(),
+                                        zip(*[batch[c].tolist() for c in LEVELS])):
             if key != current:
-                current, accepted = key, status
-                keep.append(True)
-                continue
-            differs = False
-            for a, b in zip(accepted, status):
-                if a is not None and b is not None and a != b:
-                    differs = True
-                    break
-            if differs:
+                current, accepted = key, before
+            changed = accepted is None or _differ(accepted, status)
+            if changed:
                 accepted = status
-            keep.append(differs)
-        yield batch.loc[keep].drop(columns="__run")
+            keep.append(changed)
+        yield batch.loc[keep].drop(columns=["__run", "__slice", "__accepted"])
+
+
+def _outcomes(statuses: Sequence[tuple]) -> list[tuple[tuple, tuple]]:
+    """What a part of a run makes of the status before it, without knowing that status.
+
+    The first sample kept in the part is the first appearance of some status,
+    and all later ones follow from it.  So each status is listed, in order of
+    first appearance, with the status in force at the end if it is the first kept.
+    """
+    nearest: dict[tuple, int] = {}
+    last = list(statuses)
+    for i in range(len(statuses) - 1, -1, -1):
+        following = min((at for other, at in nearest.items() if _differ(statuses[i], other)), default=i)
+        last[i] = last[following]
+        nearest[statuses[i]] = i
+    return [(status, last[at]) for status, at in sorted(nearest.items(), key=lambda item: item[1])]
+
+
+def _parts(batches: Iterator[pd.DataFrame], columns: Sequence[str]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Each part of a run, as its key and ``__start``, with the values of ``columns`` in its rows."""
+    rows = (row for batch in batches for row in zip(*[batch[c].tolist() for c in [*_PART, "__start", *columns]]))
+    for key, members in groupby(rows, key=lambda row: row[:4]):
+        yield key, (row[4:] for row in members)
+
+
+def _frames(rows: Iterator[tuple], columns: Sequence[str], size: int = 10_000) -> Iterator[pd.DataFrame]:
+    while chunk := list(islice(rows, size)):
+        yield pd.DataFrame(chunk, columns=columns)
+
+
+def _summarise_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``_outcomes`` of every part, one row per status; of a run's first part only the first sample's counts."""
+    found = ((*key, at, list(first), list(last)) for key, statuses in _parts(batches, LEVELS)
+             for at, (first, last) in enumerate(_outcomes(list(statuses))[:1 if key[3] else None]))
+    return _frames(found, [*_PART, "__start", "at", "first", "last"])
+
+
+def _accepted_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Follow each run from part to part: the levels in force before every part but its first."""
+    def follow() -> Iterator[tuple]:
+        accepted = None
+        for (*part, start), outcomes in _parts(batches, ["first", "last"]):
+            if not start:
+                yield *part, accepted
+            accepted = next((last for first, last in outcomes if start or _differ(accepted, first)), accepted)
+
+    return _frames(follow(), [*_PART, "__accepted"])
 
 
 def _mark_runs(samples: DataFrame, slice_seconds: int, keys: Sequence[str]) -> DataFrame:
@@ -183,7 +231,7 @@ def _mark_runs(samples: DataFrame, slice_seconds: int, keys: Sequence[str]) -> D
     has_prev = ~first_row | F.col("__prev_last").isNotNull()
     return (joined.where(~(has_prev & same))
             .withColumn("__run", F.coalesce(F.col("__run_in"), F.col("__slice_run")))
-            .select(*SAMPLE_COLUMNS, *[k for k in keys if k not in SAMPLE_COLUMNS], "__run"))
+            .select(*SAMPLE_COLUMNS, *[k for k in keys if k not in SAMPLE_COLUMNS], "__run", "__slice"))
 
 
 def status_changes(samples: DataFrame, slice_seconds: int = SLICE_SECONDS,
@@ -201,11 +249,23 @@ def status_changes(samples: DataFrame, slice_seconds: int = SLICE_SECONDS,
     With more ``keys`` than the machine, the comparison starts afresh in each
     of their groups; those columns stay in the result.
     """
-    prepared = (_mark_runs(samples, slice_seconds, keys)
-                .repartition("equipment_id", "__run")
-                .sortWithinPartitions("equipment_id", "__run", *ORDER))
-    ship_package(samples.sparkSession)
-    return prepared.mapInPandas(_fold_runs, prepared.drop("__run").schema)
+    spark = samples.sparkSession
+    ship_package(spark)
+    marked = checkpointed(_mark_runs(samples, slice_seconds, keys))
+    run = ["equipment_id", "__run"]
+    # Runs of one slice are folded at once; longer ones need the status before each slice.
+    long_runs = (marked.groupBy(*run).agg(F.min("__slice").alias("__from"), F.max("__slice").alias("__to"))
+                 .where("__from < __to").drop("__to"))
+    parts = (marked.join(long_runs, run).withColumn("__start", F.col("__slice") == F.col("__from"))
+             .select(*_PART, "__start", *ORDER, *LEVELS))
+    key = "equipment_id long, __run long, __slice long"
+    outcomes = (parts.repartition(*_PART).sortWithinPartitions(*_PART, *ORDER)
+                .mapInPandas(_summarise_parts, f"{key}, __start boolean, at int, first array<string>, last array<string>"))
+    before = (outcomes.repartition(*run).sortWithinPartitions(*_PART, "at")
+              .mapInPandas(_accepted_before, f"{key}, __accepted array<string>"))
+    ready = (marked.join(before, _PART, "left").select(*marked.columns, "__accepted")
+             .repartition(*_PART).sortWithinPartitions(*_PART, *ORDER))
+    return ready.mapInPandas(_fold_parts, marked.drop("__run", "__slice").schema)
 
 
 def machine_names(equipment: DataFrame) -> DataFrame:
