@@ -23,7 +23,6 @@ PERIOD_COLUMNS = [f.name for f in PERIODS.fields]
 STATUS_KEY = ["ResourceId", "TimeCategory", "Level1", "Level2", "Level3", "Level4"]
 PUBLISHED_DATASET = 15
 RETENTION_DAYS = 5
-# Scheduler calendar states by time-category name.
 
 
 def period_details(periods: DataFrame, primary_resources: DataFrame, planning_equipment: DataFrame) -> DataFrame:
@@ -137,13 +136,12 @@ def record_status_periods(periods: DataFrame, opens: DataFrame, slice_seconds: i
 def finalize_periods(periods: DataFrame, as_of: str) -> DataFrame:
     """Close all open periods at ``as_of`` and reset their ``Consumed`` flag.
 
-    Both columns are computed from the old ``ToDate`` in one projection.
+    Both columns are computed from the old ``ToDate`` in one projection; all
+    others stay, so the monitor's own table can be closed too.
     """
     is_open = F.col("ToDate").isNull()
-    return periods.select(*[
-        F.when(is_open, ntz(as_of)).otherwise(F.col("ToDate")).alias("ToDate") if c == "ToDate"
-        else F.when(is_open, F.lit(0)).otherwise(F.col("Consumed")).alias("Consumed") if c == "Consumed"
-        else F.col(c) for c in PERIOD_COLUMNS])
+    return periods.withColumns({"ToDate": F.when(is_open, ntz(as_of)).otherwise(F.col("ToDate")),
+                                "Consumed": F.when(is_open, F.lit(0)).otherwise(F.col("Consumed"))})
 
 
 def mark_consumed(periods: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foreman.session import run_dir
+from foreman.sources.tables import write_table
 
 VIEW_NAMES = ("equipment_names", "order_info", "mes_run_rates", "period_details", "tool_details")
 
@@ -30,6 +31,6 @@ def publish_tables(spark: SparkSession, feeds: dict[str, DataFrame], schema: str
     folder = run_dir(spark, "feed_tables")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{folder}'")
     for name, df in feeds.items():
-        df.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(f"`{schema}`.`{name}`")
+        write_table(df, f"`{schema}`.`{name}`", "table", options={"path": f"{folder}/{name}"})
     parts = [f"SELECT '{name}' AS TableName, COUNT(*) AS Rows FROM `{schema}`.`{name}`" for name in feeds]
     return spark.sql(" UNION ALL ".join(parts))

@@ -60,12 +60,22 @@ def read_source(spark: SparkSession, table: str, location: str, format: str = "p
 
 
 def write_table(df: DataFrame, target: str, format: str = "parquet", mode: str = "overwrite",
-                partition_by: Iterable[str] | None = None) -> None:
-    """Persist a result table; ``overwrite`` replaces earlier content."""
-    writer = df.write.mode(mode).format(format)
+                partition_by: Iterable[str] | None = None, options: dict[str, str] | None = None) -> None:
+    """Persist a result table; ``overwrite`` replaces earlier content.
+
+    ``target`` is a path, a table name for ``format="table"`` (a catalog
+    table), or a database table for ``format="jdbc"``, whose ``options`` then
+    hold the ``url`` and the login.
+    """
+    writer = df.write.mode(mode).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(target)
+    if format == "table":
+        writer.saveAsTable(target)
+    elif format == "jdbc":
+        writer.format(format).option("dbtable", target).save()
+    else:
+        writer.format(format).save(target)
 
 
 def read_status_stream(spark: SparkSession, location: str, format: str = "parquet",

@@ -4,7 +4,9 @@ import pandas as pd
 import pytest
 
 from foreman.operators.effectiveness import long_downtimes
+from foreman.operators.periods import finalize_periods
 from foreman.plans import jobs, streams
+from foreman.sources.tables import write_table
 from tests import models
 from tests.compare import assert_same, data_dir
 
@@ -137,3 +139,14 @@ def test_published_tables_are_replaced(spark):
     assert sorted(first) == sorted(again)
     stored = spark.table("feeds_under_test.tool_details")
     assert_same(stored, jobs.tool_details(spark, data_dir("sf0.001")).toPandas())
+
+
+def test_closing_the_monitors_table_keeps_its_columns(spark):
+    table = streams.status_monitor_stream(spark, data_dir("sf0.001"))
+    closed = finalize_periods(table, str(AS_OF))
+    assert closed.columns == table.columns and closed.where("ToDate IS NULL").count() == 0
+
+
+def test_write_options_reach_the_writer(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path / "out"), "csv", options={"header": "true"})
+    assert spark.read.option("header", "true").csv(str(tmp_path / "out")).columns == ["id"]
