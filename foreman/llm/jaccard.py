@@ -34,6 +34,8 @@ from foreman.session import checkpointed, ship_package
 
 PERCENT = 80
 BLOCK_DOCS = 1_000
+# The text whose shingles one task counts; it takes about ten times that in memory.
+PART_BYTES = 64 << 20
 # How much dearer a probe of a long list is than reading on in a short one.
 PROBE_COST = 0.5
 
@@ -163,11 +165,13 @@ def candidate_sets(documents: DataFrame) -> DataFrame:
     """Per document: set size, set digest, and for those that may have partners their shared shingles.
 
     ``needed`` is how many of the shared shingles, from the rarest, have to be
-    looked up to meet every partner.
+    looked up to meet every partner.  The shingles are counted in parts, whose
+    number grows with the corpus.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_BYTES))
     counted = (documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_split_by_shingle(parts), _COUNTED)
                .groupBy("part").applyInArrow(_count_holders, _COUNTED))
     return counted.groupBy("chunk").applyInArrow(_rare_first, _SETS)

@@ -24,6 +24,8 @@ from foreman.session import checkpointed, ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_DOCS = 1_024
+# One task deals a source's blocks to its shards, so their number is bounded; beyond it, shards grow.
+MAX_SHARDS = 100_000
 MAX_REPEATS = 2
 
 
@@ -100,7 +102,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), shar
     targets = source_targets([s[1] for s in sources], [weights[k % len(weights)] for k in range(len(sources))], share)
     blocks = sainte_lague(np.array([float(t) for t in targets]), round(sum(targets) / block_words))
     plan = spark.createDataFrame(
-        [(s[0], s[1], float(t), int(b), max(1, s[2] // SHARD_DOCS))
+        [(s[0], s[1], float(t), int(b), min(MAX_SHARDS, max(1, s[2] // SHARD_DOCS)))
          for s, t, b in zip(sources, targets, blocks, strict=True)],
         "source_key string, source_size long, target double, source_blocks long, shards long")
     sized = (sized.join(F.broadcast(plan), "source_key")

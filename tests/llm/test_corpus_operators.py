@@ -132,10 +132,11 @@ def test_components_of_a_path_and_a_star(spark):
     assert sorted(map(tuple, found)) == [(k, 1) for k in range(1, 41)] + [(k, 100) for k in range(100, 160)]
 
 
-@pytest.mark.parametrize("block", [1_000, 5])
-def test_similar_documents_equal_all_pairs(spark, monkeypatch, block):
-    """Small blocks search the same cells block against block."""
+@pytest.mark.parametrize("block, part_bytes", [(1_000, 1 << 26), (5, 500)])
+def test_similar_documents_equal_all_pairs(spark, monkeypatch, block, part_bytes):
+    """Small blocks search the same cells block against block; small parts count the same shingles in more tasks."""
     monkeypatch.setattr(jaccard, "BLOCK_DOCS", block)
+    monkeypatch.setattr(jaccard, "PART_BYTES", part_bytes)
     draw, texts = random.Random(9), [None, "", "one two", "ONE two", "three"]
     for _ in range(12):
         base = draw.choices([f"w{k}" for k in range(400)], k=draw.randint(5, 90))
