@@ -183,8 +183,12 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machine status periods rebuilt in batch, written as a period table."""
-    return _written(spark, _history_plan(spark, data_dir), "status_history")
+    """Machine status periods rebuilt in batch, written as a period table beside the samples of unknown machines."""
+    base = run_dir(spark, "status_history")
+    unknown = status.quarantined_samples(_t(spark, data_dir, "status_samples"), _t(spark, data_dir, "equipment"))
+    write_table(unknown, f"{base}/quarantine")
+    write_table(_history_plan(spark, data_dir), f"{base}/periods")
+    return spark.read.parquet(f"{base}/periods")
 
 
 def monitor_session_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,13 +28,19 @@ def _stream(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES) -> D
 
 def status_monitor_stream(spark: SparkSession, data_dir: str, base: str | None = None,
                           max_files: int = MAX_FILES) -> DataFrame:
-    """Status periods tracked by the streaming monitor over all landed samples."""
+    """Status periods tracked by the streaming monitor over all landed samples.
+
+    Samples of unknown machines go to ``base/quarantine``.
+    """
     base = base or run_dir(spark, "status_monitor")
     equipment = read_source(spark, "equipment", data_dir)
     resources = read_source(spark, "primary_resources", data_dir)
     events = monitor.track_status(_stream(spark, data_dir, max_files), equipment)
-    monitor.write_period_stream(events, f"{base}/periods", f"{base}/checkpoint", equipment, resources,
-                                DRAIN).awaitTermination()
+    queries = [monitor.write_period_stream(events, f"{base}/periods", f"{base}/checkpoint", equipment, resources, DRAIN),
+               monitor.quarantine_samples(_stream(spark, data_dir, max_files), f"{base}/quarantine",
+                                          f"{base}/quarantine_checkpoint", equipment, DRAIN)]
+    for query in queries:
+        query.awaitTermination()
     return monitor.read_period_table(spark, f"{base}/periods")
 
 

@@ -1,7 +1,7 @@
 """Continuous status tracking with checkpointed per-machine state.
 
 Samples land as files and are read as a stream.  Samples of unknown machines
-go to a quarantine table (``land_samples``).  Per machine, a state holds the
+go to a quarantine table.  Per machine, a state holds the
 last accepted position (``observed_at``, ``sample_id``), the status of the
 open period and its id and start; every micro-batch emits the periods that
 open and the periods that close.  The sinks write each micro-batch to its
@@ -27,6 +27,8 @@ EVENT_SCHEMA = ("Id long, EquipmentId long, FromDate timestamp_ntz, ToDate times
                 "TimeCategory string, Level1 string, Level2 string, Level3 string, Level4 string")
 STATE_SCHEMA = ("last_obs long, last_sid long, category string, level1 string, level2 string, "
                 "level3 string, level4 string, open_id long, open_from long")
+# The period log starts a new age after so many micro-batches: a day of one every 30 seconds.
+AGE_BATCHES = 2_880
 _EVENT_COLUMNS = ["Id", "EquipmentId", "FromDate", "ToDate", "TimeCategory", "Level1", "Level2", "Level3", "Level4"]
 
 
@@ -104,29 +106,46 @@ def period_rows(events: DataFrame, equipment: DataFrame, primary_resources: Data
 
 
 def write_period_stream(events: DataFrame, target: str, checkpoint: str, equipment: DataFrame,
-                        primary_resources: DataFrame, trigger: dict | None = None):
-    """Write each micro-batch's opens and closes to ``target/changes/batch=<id>``.
+                        primary_resources: DataFrame, trigger: dict | None = None, age_batches: int = AGE_BATCHES):
+    """Write each micro-batch's opens and closes to ``target/changes/age=<n>/batch=<id>``.
 
-    Overwriting the batch's own folder makes a replayed batch harmless.
-    ``read_period_table`` folds the change log into the period table.
+    Overwriting the batch's own folder makes a replayed batch harmless.  When
+    an age ends, the period table as it then stands is written to
+    ``target/folded``, so ``read_period_table`` never needs the log of earlier ages.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        age, place = divmod(batch_id, age_batches)
+        if age and place == 0:
+            folded = _latest_periods(_period_log(batch.sparkSession, target, age - 1))
+            folded.write.mode("overwrite").parquet(f"{target}/folded/age={age - 1}")
         rows = period_rows(batch, equipment, primary_resources)
-        rows.write.mode("overwrite").parquet(f"{target}/changes/batch={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{target}/changes/age={age}/batch={batch_id}")
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
     return writer.start()
 
 
-def read_period_table(spark: SparkSession, target: str) -> DataFrame:
-    """The period table: one row per period id, its closed version when there is one."""
-    log = spark.read.parquet(f"{target}/changes")
-    cols = [c for c in log.columns if c != "batch"]
+def _period_log(spark: SparkSession, target: str, age: int) -> DataFrame:
+    """An age's opens and closes, and the periods known before it."""
+    log = spark.read.parquet(f"{target}/changes/age={age}")
+    return log.unionByName(spark.read.parquet(f"{target}/folded/age={age - 1}")) if age else log
+
+
+def _latest_periods(log: DataFrame) -> DataFrame:
+    """One row per period id, its closed version when there is one."""
+    cols = [c for c in log.columns if c != "Id"]
     latest = F.max(F.struct(F.col("ToDate").isNotNull().alias("closed"), F.col("batch"),
-                            *[F.col(c) for c in cols if c != "Id"]))
-    return log.groupBy("Id").agg(latest.alias("__r")).select(
-        "Id", *[F.col(f"__r.{c}").alias(c) for c in cols if c != "Id"])
+                            *[F.col(c) for c in cols if c != "batch"]))
+    return log.groupBy("Id").agg(latest.alias("__r")).select("Id", *[F.col(f"__r.{c}").alias(c) for c in cols])
+
+
+def read_period_table(spark: SparkSession, target: str) -> DataFrame:
+    """The period table as of the last micro-batch."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/changes")
+    ages = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    newest = max(int(age.getPath().getName().removeprefix("age=")) for age in ages)
+    return _latest_periods(_period_log(spark, target, newest)).drop("batch")
 
 
 def latest_status_updates(stream: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -174,6 +193,20 @@ def _unseen(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
     return batch.join(stored.select("sample_id"), "sample_id", "left_anti")
 
 
+def _store_unseen(batch: DataFrame, batch_id: int, landed: str) -> None:
+    rows = _unseen(batch, batch_id, landed)
+    rows.write.mode("overwrite").partitionBy("landed_on").parquet(f"{landed}/batch={batch_id}")
+
+
+def quarantine_samples(stream: DataFrame, target: str, checkpoint: str, equipment: DataFrame,
+                       trigger: dict | None = None):
+    """Store the samples of unknown machines in ``target``, once each."""
+    unknown = stream.join(known_machines(equipment), "equipment_id", "left_anti")
+    writer = (unknown.writeStream.foreachBatch(lambda batch, batch_id: _store_unseen(batch, batch_id, target))
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+
+
 def land_samples(stream: DataFrame, target: str, checkpoint: str, equipment: DataFrame,
                  trigger: dict | None = None):
     """Store every sample once, however late it or its copies arrive.
@@ -188,8 +221,7 @@ def land_samples(stream: DataFrame, target: str, checkpoint: str, equipment: Dat
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name, how in (("samples", "left_semi"), ("quarantine", "left_anti")):
-            rows = _unseen(batch.join(known, "equipment_id", how), batch_id, f"{target}/{name}")
-            rows.write.mode("overwrite").partitionBy("landed_on").parquet(f"{target}/{name}/batch={batch_id}")
+            _store_unseen(batch.join(known, "equipment_id", how), batch_id, f"{target}/{name}")
         new = (batch.sparkSession.read.schema(batch.schema).parquet(f"{target}/samples/batch={batch_id}"))
         hour = F.date_trunc("hour", F.col("observed_at")).cast("timestamp_ntz")
         (new.groupBy("equipment_id", hour.alias("HourStart"), "time_category").agg(F.count("*").alias("Samples"))

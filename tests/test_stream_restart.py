@@ -6,6 +6,7 @@ import time
 
 import pandas as pd
 
+from foreman.plans import streams
 from foreman.sources.tables import read_source
 from foreman.streaming import monitor
 from tests import models
@@ -43,7 +44,7 @@ def test_monitor_resumes_without_duplicates(spark):
         stream = read_status_stream(spark, landing, max_files_per_trigger=max_files)
         events = monitor.track_status(stream, eq_df)
         q = monitor.write_period_stream(events, f"{base}/periods", f"{base}/checkpoint", eq_df, res_df,
-                                        {"availableNow": True})
+                                        {"availableNow": True}, age_batches=2)
         q.awaitTermination()
 
     # the first session sees three files, one micro-batch each; then three more land
@@ -56,3 +57,17 @@ def test_monitor_resumes_without_duplicates(spark):
     # a third start with nothing new changes nothing
     run_once(2)
     assert_same(monitor.read_period_table(spark, f"{base}/periods"), expected[got.columns])
+    # the log of earlier ages is no longer read
+    folders = {os.path.relpath(f.removeprefix("file:"), f"{base}/periods").split("/batch")[0].split("/part")[0]
+               for f in monitor.read_period_table(spark, f"{base}/periods").inputFiles()}
+    assert folders == {"folded/age=1", "changes/age=2"}
+
+
+def test_monitor_quarantines_unknown_machines(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    streams.status_monitor_stream(spark, folder, str(tmp_path))
+    samples = pd.read_parquet(f"{folder}/status_samples.parquet")
+    machines = pd.read_parquet(f"{folder}/equipment.parquet")["equip_pk"]
+    unknown = sorted(set(samples.loc[~samples["equipment_id"].isin(machines), "sample_id"]))
+    stored = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert unknown and sorted(r.sample_id for r in stored.collect()) == unknown
