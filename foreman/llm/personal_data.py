@@ -95,7 +95,7 @@ def find_spans(text: Column, name: str, kind: Kind) -> Column:
                         (kind.score + bonus).alias("score"))
 
     found = F.transform(F.filter(placed, lambda span: kind.valid(span["hit"])), scored)
-    possible = text.rlike("[0-9]{2}") if name != "email" else F.lit(True)
+    possible = text.rlike("[0-9]") if name != "email" else F.lit(True)
     if kind.only_if:
         possible = F.contains(text, F.lit(kind.only_if)) & possible
     return F.when(possible, found).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))

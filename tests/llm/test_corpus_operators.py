@@ -177,7 +177,8 @@ def test_personal_data_equals_plain_matching(spark, documents):
 
     # Made-up personal data for the test.
     invented = ["é a@b.co_x@d.org, x@y@z.com 1.2.3.4.5.6.7.8 300.1.1.1 0010.1.2.3", "4111 1111-1111 1111 +1 (555) 123-4567.",
-                "7" * 30_000, "a." * 20_000, "iban GB82WEST12345698765432, ssn 078-05-1120, 078-05-1120"]
+                "7" * 30_000, "a." * 20_000, "iban GB82WEST12345698765432, ssn 078-05-1120, 078-05-1120",
+                "ping 8.8.8.8", "+1 2 3 4 5 6 7 8 9", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"]
     extra = spark.createDataFrame([(-1 - k, t) for k, t in enumerate(invented)], "doc_id long, text string")
     both = documents.select("doc_id", "text").unionByName(extra)
     texts = {r.doc_id: r.text or "" for r in both.collect()}
