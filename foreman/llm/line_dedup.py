@@ -1,6 +1,7 @@
 """Removing repeated lines and their slightly changed variants, in DataFrame operations only.
 
-A line that occurs often is kept once.  Its variants, up to MAX_EDITS characters
+A line that occurs more than once is kept once; a short line may occur a few
+times before that.  Its variants, up to MAX_EDITS characters
 away, are found with a segment-partition join: a line is cut into
 MAX_EDITS + 1 segments, and as every edit spoils one segment at most, any
 variant still holds one of them, shifted by no more than the edits around it.
@@ -94,10 +95,10 @@ def within_edits(left: Column, right: Column) -> Column:
 
 
 def frequent_lines(lines: DataFrame, max_repeats: int) -> DataFrame:
-    """``line_hash, first_doc``: the lines that occur more than ``max_repeats`` times."""
+    """``line_hash, first_doc``: the lines that occur again; of fewer than MIN_CHARS characters, more than ``max_repeats`` times."""
     return (lines.where("chars > 0").groupBy("line_hash")
-            .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-            .where(F.col("n") > max_repeats).select("line_hash", "first_doc"))
+            .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("long").alias("long"))
+            .where(F.col("n") > F.when(F.col("long"), 1).otherwise(max_repeats)).select("line_hash", "first_doc"))
 
 
 def repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -113,7 +114,7 @@ def repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> Data
     split = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
                              F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
     keyed = split.select("doc_id", "text_hash", "place", F.xxhash64("line").alias("line_hash"),
-                         F.length(F.trim("line")).alias("chars"),
+                         F.length(F.trim("line")).alias("chars"), (F.length("line") >= MIN_CHARS).alias("long"),
                          F.when(F.length("line") >= MIN_CHARS, segment_keys(line)).alias("segments"))
     # Written out, so that the joins know their true size.
     target = run_dir(spark, "frequent_lines")
@@ -148,8 +149,8 @@ def repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> Data
 def drop_repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The documents with repeated lines removed from ``text``; columns as before, plus ``n_lines`` and ``n_lines_dropped``.
 
-    A line that occurs more than ``max_repeats`` times stays only at its first
-    place, in the document with the smallest id; lines up to MAX_EDITS edits
+    A line that occurs again, or one of fewer than MIN_CHARS characters that
+    occurs more than ``max_repeats`` times, stays only at its first place, in the document with the smallest id; lines up to MAX_EDITS edits
     from such a line go.  Blank lines stay, and so does every document, if need
     be with an empty text.  A NULL text stays NULL, with 0 lines.  Rows that
     repeat an id and text are treated alike.

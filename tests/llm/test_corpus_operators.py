@@ -218,6 +218,13 @@ def test_repeated_lines_stay_once(spark):
     assert left[line] == left["yes"] == 1
 
 
+def test_long_lines_repeat_from_the_second_time(spark):
+    passage = "A passage of some length that two documents share."
+    texts = [f"One.\n{passage}\nshort", f"Two.\n{passage}\nshort"]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "Two.\nshort"}
+
+
 def test_quality_of_unseen_labels(spark, documents):
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet"))
     half = labels.where("doc_id % 2 = 0")
