@@ -1,29 +1,36 @@
 """Removing repeated lines and their slightly changed variants, in DataFrame operations only.
 
 A line that occurs more than once is kept once; a short line may occur a few
-times before that.  Its variants, up to MAX_EDITS characters
-away, are found with a segment-partition join: a line is cut into
-MAX_EDITS + 1 segments, and as every edit spoils one segment at most, any
-variant still holds one of them, shifted by no more than the edits around it.
-Every line is indexed by its segments; each frequent line probes that index
-with its substrings at the possible places.  What the probes find is verified
-with a banded bit-parallel edit distance.
+times before that.  Lines up to MAX_EDITS characters apart are found with a
+segment-partition join of all distinct lines: a line is cut into MAX_EDITS + 1
+segments, and as every edit spoils one segment at most, any variant still holds
+one of them, shifted by no more than the edits around it.  Every line has keys
+for its segments and for its substrings at the possible places of a shorter
+line's segments; lines with a common key form a cell and are compared.
+
+Lines that are linked over any number of steps form a group, of which one line
+stays.  A template with a counter in it makes a cell of thousands of variants.
+Such a cell is first compared in parts, which joins nearly all of them; then
+only the lines outside its largest group have to meet all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foreman.llm.components import connected_components
 from foreman.llm.tables import with_text
-from foreman.session import checkpointed, run_dir
+from foreman.session import checkpointed
 
 MAX_REPEATS = 6
 MAX_EDITS = 2
 MIN_CHARS = 24
+# Lines of a cell that are compared pair by pair at first.
+PART_LINES = 200
 
 
-def _segment(length: Column, k: int) -> tuple[Column, Column]:
+def _segment(length: Column, k: int | Column) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``k`` of a line; the last segments are the longer ones."""
     count = MAX_EDITS + 1
     base = F.floor(length / count).cast("int")
@@ -31,7 +38,7 @@ def _segment(length: Column, k: int) -> tuple[Column, Column]:
     return k * base + F.greatest(F.lit(0), k - shorter), base + F.when(F.lit(k) >= shorter, 1).otherwise(0)
 
 
-def _key(line: Column, start: Column, size: Column, k: int, length: Column) -> Column:
+def _key(line: Column, start: Column, size: Column, k: int | Column, length: Column) -> Column:
     return F.xxhash64(F.substring(line, start + 1, size), F.lit(k), length)
 
 
@@ -41,117 +48,109 @@ def segment_keys(line: Column) -> Column:
     return F.array(*[_key(line, *_segment(length, k), k, length) for k in range(MAX_EDITS + 1)])
 
 
-def probe_keys(line: Column) -> Column:
-    """The keys under which a line of at most MAX_EDITS edits difference may be indexed."""
-    keys = []
-    for longer in range(-MAX_EDITS, MAX_EDITS + 1):
-        length = F.length(line) - longer
-        for k in range(MAX_EDITS + 1):
-            start, size = _segment(length, k)
-            # At most k edits lie before the segment's place, at most MAX_EDITS - k after it.
-            for shift in range(max(-k, longer - (MAX_EDITS - k)), min(k, longer + (MAX_EDITS - k)) + 1):
-                inside = (start + shift >= 0) & (start + shift + size <= F.length(line))
-                keys.append(F.when(inside, _key(line, start + shift, size, k, length)))
-    return F.array_compact(F.array(*keys))
+def probe_keys(line: Column, least: int = -MAX_EDITS) -> Column:
+    """The keys under which a line of at most MAX_EDITS edits difference may be indexed.
+
+    ``least`` is by how many characters the line is longer than the others at least.
+    """
+    # At most k edits lie before the segment's place, at most MAX_EDITS - k after it.
+    places = [F.struct(F.lit(longer).alias("longer"), F.lit(k).alias("k"), F.lit(shift).alias("shift"))
+              for longer in range(least, MAX_EDITS + 1) for k in range(MAX_EDITS + 1)
+              for shift in range(max(-k, longer - (MAX_EDITS - k)), min(k, longer + (MAX_EDITS - k)) + 1)]
+
+    def key(own_length: Column, place: Column) -> Column:
+        length = own_length - place["longer"]
+        start, size = _segment(length, place["k"])
+        start = start + place["shift"]
+        inside = (start >= 0) & (start + size <= own_length)
+        return F.when(inside, _key(line, start, size, place["k"], length))
+
+    # A loop over the places, as one expression for each makes code too long to be compiled.
+    keys = F.transform(F.array(F.length(line)), lambda n: F.transform(F.array(*places), lambda place: key(n, place)))
+    return F.array_compact(F.flatten(keys))
 
 
 def within_edits(left: Column, right: Column) -> Column:
-    """Whether two strings are at most MAX_EDITS edits apart.
+    """Whether two strings are at most MAX_EDITS edits apart."""
+    return F.levenshtein(left, right, MAX_EDITS) >= 0
 
-    Bit k of a state stands for the place in ``right`` that is k - MAX_EDITS
-    ahead of the place in ``left``.  There is one state per number of edits;
-    each character of ``left`` moves all places of the band at once.
-    """
-    width = 2 * MAX_EDITS + 1
-    a, b = (F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0)) for s in (left, right))
-
-    def insert(states: list[Column]) -> list[Column]:
-        """Skipping a character of ``right`` costs an edit and moves one place ahead."""
-        out = states[:1]
-        for state in states[1:]:
-            out.append(state.bitwiseOR(F.shiftleft(out[-1], 1)).bitwiseAND(F.lit((1 << width) - 1)))
-        return out
-
-    def step(acc: Column, char: Column) -> Column:
-        same = F.lit(0)
-        for k in range(width):
-            there = F.get(acc["chars"], acc["at"] + (k - MAX_EDITS)) == char
-            same = same.bitwiseOR(F.when(there, 1 << k).otherwise(0))
-        old = [acc[f"e{d}"] for d in range(MAX_EDITS + 1)]
-        new = [old[0].bitwiseAND(same)]
-        for d in range(1, MAX_EDITS + 1):
-            # A match, a changed character, or a character that only ``left`` has.
-            new.append(old[d].bitwiseAND(same).bitwiseOR(old[d - 1]).bitwiseOR(F.shiftright(old[d - 1], 1)))
-        return state(acc["chars"], acc["at"] + 1, insert(new))
-
-    def state(chars: Column, at: Column, edits: list[Column]) -> Column:
-        return F.struct(chars.alias("chars"), at.alias("at"), *[e.alias(f"e{d}") for d, e in enumerate(edits)])
-
-    first = [F.lit(sum(1 << (MAX_EDITS + k) for k in range(d + 1))) for d in range(MAX_EDITS + 1)]
-    end = F.length(right) - F.length(left)
-    last = F.aggregate(a, state(b, F.lit(0), first), step)
-    inside = F.greatest(F.lit(0), F.least(F.lit(width - 1), MAX_EDITS + end))
-    return (F.abs(end) <= MAX_EDITS) & (F.getbit(last[f"e{MAX_EDITS}"], inside) == 1)
-
-
-def frequent_lines(lines: DataFrame, max_repeats: int) -> DataFrame:
-    """``line_hash, first_doc``: the lines that occur again; of fewer than MIN_CHARS characters, more than ``max_repeats`` times."""
-    return (lines.where("chars > 0").groupBy("line_hash")
-            .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("long").alias("long"))
-            .where(F.col("n") > F.when(F.col("long"), 1).otherwise(max_repeats)).select("line_hash", "first_doc"))
+
+def _split_lines(documents: DataFrame) -> DataFrame:
+    return (documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                             F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
+            .withColumn("line_hash", F.xxhash64("line")))
+
+
+def distinct_lines(split: DataFrame) -> DataFrame:
+    """``line_hash, long, keys, n``: each line that is not blank, the keys of a long one, and how often it occurs."""
+    long = F.length("line") >= MIN_CHARS
+    # The keys of lines of equal length include the segments' own.
+    keyed = split.where(F.length(F.trim("line")) > 0).select(
+        "line_hash", long.alias("long"), F.when(long, probe_keys(F.col("line"), least=0)).alias("keys"))
+    return keyed.groupBy("line_hash", "long", "keys").agg(F.count("*").alias("n"))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of line hashes whose lines are variants of each other."""
+    left = texts.select(F.col("line_hash").alias("a"), F.col("line").alias("left"))
+    right = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("right"))
+    return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            .join(left, "a").join(right, "b").where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
+
+
+def line_groups(split: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line_hash, group``: the lines that have variants; those linked over any number of steps share a group."""
+    cell = Window.partitionBy("key")
+    members = checkpointed(
+        lines.where("long").select("line_hash", F.explode(F.array_distinct("keys")).alias("key"))
+        .withColumn("size", F.count("*").over(cell)).where("size > 1")
+        .withColumn("parts", F.ceil(F.col("size") / PART_LINES))
+        .withColumn("part", F.pmod(F.xxhash64("line_hash", "key"), F.col("parts"))))
+    texts = checkpointed(split.join(members.select("line_hash").distinct(), "line_hash")
+                         .groupBy("line_hash").agg(F.min("line").alias("line")))
+    one = members.select("key", "part", F.col("line_hash").alias("a"))
+    other = members.select("key", "part", F.col("line_hash").alias("b"))
+    links = checkpointed(_linked(one.join(other, ["key", "part"]).where("a < b"), texts))
+    groups = connected_components(links, "a", "b")
+    large = members.where("parts > 1")
+    if not large.isEmpty():
+        grouped = checkpointed(large.join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
+                               .select("key", "line_hash", F.coalesce("component", "line_hash").alias("group")))
+        largest = (grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
+                   .groupBy("key").agg(F.max_by("group", "n").alias("largest")))
+        outside = (grouped.join(largest, "key").where("group <> largest")
+                   .select("key", F.col("line_hash").alias("a"), F.col("group").alias("own")))
+        pairs = outside.join(grouped.withColumnRenamed("line_hash", "b"), "key").where("own <> group")
+        groups = connected_components(links.unionByName(_linked(pairs, texts)), "a", "b")
+    return groups.select(F.col("node").alias("line_hash"), F.col("component").alias("group"))
 
 
 def repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Where the corpus repeats itself: ``doc_id, text_hash, exact, near``, one row per document concerned.
+    """Where the corpus repeats itself: ``doc_id, text_hash, repeated``, one row per document concerned.
 
-    exact lists the places (from 0) of frequent lines; those in ``first_doc`` are
-    the ones to keep and are left out, but for repeats within that document.
-    near lists the places of variants of a frequent line.  Lines of fewer than
-    MIN_CHARS characters are compared exactly only.
+    repeated lists the places (from 0) of all lines that occur, exactly or as a
+    variant, at an earlier place too.  Lines of fewer than MIN_CHARS characters
+    are compared exactly only, and count from ``max_repeats`` + 1 places on.
     """
-    spark = documents.sparkSession
-    line = F.col("line")
-    split = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                             F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-    keyed = split.select("doc_id", "text_hash", "place", F.xxhash64("line").alias("line_hash"),
-                         F.length(F.trim("line")).alias("chars"), (F.length("line") >= MIN_CHARS).alias("long"),
-                         F.when(F.length("line") >= MIN_CHARS, segment_keys(line)).alias("segments"))
-    # Written out, so that the joins know their true size.
-    target = run_dir(spark, "frequent_lines")
-    frequent_lines(keyed, max_repeats).write.parquet(target)
-    frequent = spark.read.parquet(target)
-    marked = checkpointed(keyed.where("chars > 0").join(frequent, "line_hash", "left"))
-
-    known = marked.where("first_doc IS NOT NULL")
-    first = (known.where("doc_id = first_doc").groupBy("line_hash", "text_hash").agg(F.min("place").alias("place"))
-             .groupBy("line_hash").agg(F.min("text_hash").alias("kept_text"), F.min_by("place", "text_hash").alias("kept_place")))
-    exact = (known.join(first, "line_hash")
-             .where("NOT (doc_id = first_doc AND text_hash = kept_text AND place = kept_place)")
-             .select("doc_id", "text_hash", "place"))
-
-    samples = (split.withColumn("line_hash", F.xxhash64("line")).withColumnRenamed("doc_id", "first_doc")
-               .join(frequent, ["first_doc", "line_hash"]).where(F.length("line") >= MIN_CHARS)
-               .groupBy("line_hash").agg(F.min("line").alias("frequent_line")))
-    target = run_dir(spark, "line_samples")
-    samples.write.parquet(target)
-    samples = spark.read.parquet(target)
-    probes = samples.select("line_hash", F.explode(probe_keys(F.col("frequent_line"))).alias("segment"))
-    indexed = (marked.where("first_doc IS NULL AND segments IS NOT NULL")
-               .select("doc_id", "text_hash", "place", F.explode("segments").alias("segment")))
-    near = (indexed.join(probes, "segment").select("doc_id", "text_hash", "place", "line_hash").distinct()
-            .join(samples, "line_hash")
-            .groupBy("doc_id", "text_hash")
-            .agg(F.collect_list(F.struct("place", "frequent_line")).alias("near")))
-    exact = exact.groupBy("doc_id", "text_hash").agg(F.collect_list("place").alias("exact"))
-    return exact.join(near, ["doc_id", "text_hash"], "full")
+    split = _split_lines(documents)
+    lines = checkpointed(distinct_lines(split))
+    again = lines.where(F.col("n") > F.when(F.col("long"), 1).otherwise(max_repeats)).select("line_hash")
+    groups = (again.join(line_groups(split, lines), "line_hash", "full")
+              .select("line_hash", F.coalesce("group", "line_hash").alias("group")))
+    known = checkpointed(split.select("doc_id", "text_hash", "place", "line_hash").join(groups, "line_hash"))
+    place = F.struct("doc_id", "text_hash", "place")
+    first = known.groupBy("group").agg(F.min(place).alias("first"))
+    return (known.join(first, "group").where(place != F.col("first"))
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("repeated")))
 
 
 def drop_repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The documents with repeated lines removed from ``text``; columns as before, plus ``n_lines`` and ``n_lines_dropped``.
 
-    A line that occurs again, or one of fewer than MIN_CHARS characters that
-    occurs more than ``max_repeats`` times, stays only at its first place, in the document with the smallest id; lines up to MAX_EDITS edits
-    from such a line go.  Blank lines stay, and so does every document, if need
+    Of equal lines and their variants, up to MAX_EDITS edits from one to the
+    next, only the first stays, in the document with the smallest id.  Lines of
+    fewer than MIN_CHARS characters go only if they occur more than
+    ``max_repeats`` times.  Blank lines stay, and so does every document, if need
     be with an empty text.  A NULL text stays NULL, with 0 lines.  Rows that
     repeat an id and text are treated alike.
     """
@@ -159,13 +158,9 @@ def drop_repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) ->
                                          F.struct("*").alias("document"))
     found = repeated_lines(documents.select("doc_id", "text"), max_repeats)
     joined = documents_by_text.join(found, ["doc_id", "text_hash"], "left")
-    lines = F.split("text", "\n", -1)
-    variants = F.transform(
-        F.filter("near", lambda c: within_edits(F.get(lines, c["place"]), c["frequent_line"])), lambda c: c["place"])
-    none = F.array().cast("array<int>")
-    dropped = F.array_union(F.coalesce("exact", none), F.coalesce(variants, none))
+    dropped = F.coalesce("repeated", F.array().cast("array<int>"))
     kept = F.array_join(F.filter("split_lines", lambda line, k: ~F.array_contains("dropped", k)), "\n")
-    joined = (joined.withColumn("dropped", dropped).withColumn("split_lines", lines)
+    joined = (joined.withColumn("dropped", dropped).withColumn("split_lines", F.split("text", "\n", -1))
               .withColumn("text", F.when(F.size("dropped") > 0, kept).otherwise(F.col("text"))))
     return with_text(joined, documents, n_lines=F.coalesce(F.size("split_lines"), F.lit(0)),
                      n_lines_dropped=F.size("dropped"))

@@ -225,6 +225,29 @@ def test_long_lines_repeat_from_the_second_time(spark):
     assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "Two.\nshort"}
 
 
+@pytest.mark.parametrize("part_lines", [200, 7])
+def test_one_line_of_each_group_of_variants_stays(spark, monkeypatch, part_lines):
+    """Small parts compare the same cells in two steps."""
+    monkeypatch.setattr(line_dedup, "PART_LINES", part_lines)
+    draw, lines = random.Random(4), [f"You are visitor number {k:03} of this page." for k in range(0, 120)]
+    for _ in range(25):
+        base = "".join(draw.choices("abcdé ", k=draw.randint(24, 40))) + "."
+        for _ in range(draw.randint(1, 4)):
+            k = draw.randrange(len(base))
+            base = base[:k] + draw.choice(["", "x", "yz"]) + base[k + draw.randint(0, 2):]
+            lines.append(base)
+    lines = [line for line in dict.fromkeys(lines) if len(line) >= line_dedup.MIN_CHARS]
+    draw.shuffle(lines)
+    pairs = spark.createDataFrame(list(enumerate(lines)), "k long, line string")
+    near = (pairs.alias("a").crossJoin(pairs.alias("b")).where("a.k < b.k AND levenshtein(a.line, b.line) <= 2")
+            .selectExpr("a.k", "b.k").collect())
+    group = list(range(len(lines)))
+    for a, b in near:
+        group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    rows = line_dedup.drop_repeated_lines(pairs.selectExpr("k AS doc_id", "line AS text")).collect()
+    assert {r.doc_id for r in rows if r.text} == set(group)
+
+
 def test_quality_of_unseen_labels(spark, documents):
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet"))
     half = labels.where("doc_id % 2 = 0")
