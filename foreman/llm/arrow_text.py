@@ -44,3 +44,13 @@ def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer(raw.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     before = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     return codes, before[starts], before[ends]
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(blob: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(blob, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreman.llm.arrow_text import text_pieces
+from foreman.llm.arrow_text import packed, text_pieces, unpacked
 from foreman.llm.components import connected_components
 from foreman.llm.shingles import shingle_sets
 from foreman.session import checkpointed, ship_package
@@ -49,22 +49,12 @@ def least_overlap(size: np.ndarray) -> np.ndarray:
     return -(-PERCENT * size // 100)
 
 
-def _blob(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second bytes and so on, which a shuffle compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _values(blob: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(blob, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def _sorted_blob(values: np.ndarray) -> bytes:
-    return _blob(np.diff(values, prepend=values[:1] * 0))
+    return packed(np.diff(values, prepend=values[:1] * 0))
 
 
 def _sorted_values(blob: bytes) -> np.ndarray:
-    return np.cumsum(_values(blob, np.uint64), dtype=np.uint64)
+    return np.cumsum(unpacked(blob, np.uint64), dtype=np.uint64)
 
 
 def _table(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.Table:
@@ -93,13 +83,13 @@ def _split_by_shingle(parts: int):
             distinct, rows = sets.shingles[heads], sets.rows[heads].astype(np.uint32)
             common = np.repeat(holders > 1, holders)
             ids = piece.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
-            out = [(-1 - chunk, chunk, _sorted_blob(sets.shingles[common]), b"", _blob(sets.rows[common].astype(np.uint32)),
-                    _blob(ids), _blob(sets.sizes), _blob(sets.digests.ravel()))]
+            out = [(-1 - chunk, chunk, _sorted_blob(sets.shingles[common]), b"", packed(sets.rows[common].astype(np.uint32)),
+                    packed(ids), packed(sets.sizes), packed(sets.digests.ravel()))]
             edges = np.searchsorted(distinct >> np.uint64(32),
                                     (np.arange(1, parts, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts))
             for part, (a, b) in enumerate(zip([0, *edges], [*edges, len(distinct)], strict=True)):
                 if a < b:
-                    out.append((part, chunk, _sorted_blob(distinct[a:b]), _blob(holders[a:b]), _blob(rows[a:b]),
+                    out.append((part, chunk, _sorted_blob(distinct[a:b]), packed(holders[a:b]), packed(rows[a:b]),
                                 None, None, None))
             yield from _table(out, _COUNTED_NAMES, _COUNTED_KINDS).to_batches()
             chunk += 1
@@ -113,17 +103,17 @@ def _count_holders(part: pa.Table) -> pa.Table:
         return part
     shingles = [_sorted_values(r["shingles"]) for r in rows]
     _, which = np.unique(np.concatenate(shingles), return_inverse=True)
-    holders = np.concatenate([_values(r["holders"], np.uint32) for r in rows])
+    holders = np.concatenate([unpacked(r["holders"], np.uint32) for r in rows])
     total = np.bincount(which, weights=holders)[which].astype(np.int64)
     out, low = [], 0
     for row, own in zip(rows, shingles, strict=True):
         high = low + len(own)
         kept = total[low:high] > 1
         # The row is kept where the chunk has one holder; elsewhere the chunk's own record names them.
-        single = np.where(holders[low:high] == 1, _values(row["rows"], np.uint32).astype(np.int64), -1)
+        single = np.where(holders[low:high] == 1, unpacked(row["rows"], np.uint32).astype(np.int64), -1)
         if kept.any():
-            out.append((row["part"], row["chunk"], _sorted_blob(own[kept]), _blob(total[low:high][kept]),
-                        _blob(single[kept]), None, None, None))
+            out.append((row["part"], row["chunk"], _sorted_blob(own[kept]), packed(total[low:high][kept]),
+                        packed(single[kept]), None, None, None))
         low = high
     return _table(out, _COUNTED_NAMES, _COUNTED_KINDS)
 
@@ -135,8 +125,8 @@ def _rare_first(chunk: pa.Table) -> pa.Table:
     parts = [r for r in rows if r["doc_ids"] is None]
     empty = np.zeros(0, np.int64)
     shingles = np.concatenate([empty.astype(np.uint64)] + [_sorted_values(r["shingles"]) for r in parts])
-    total = np.concatenate([empty] + [_values(r["holders"], np.int64) for r in parts])
-    holder = np.concatenate([empty] + [_values(r["rows"], np.int64) for r in parts])
+    total = np.concatenate([empty] + [unpacked(r["holders"], np.int64) for r in parts])
+    holder = np.concatenate([empty] + [unpacked(r["rows"], np.int64) for r in parts])
     single = holder >= 0
     common, common_total = shingles[~single], total[~single]
     order = np.argsort(common)
@@ -144,18 +134,18 @@ def _rare_first(chunk: pa.Table) -> pa.Table:
     held_total = common_total[order][np.searchsorted(common[order], held)] if len(held) else empty
     shingles = np.concatenate([shingles[single], held])
     total = np.concatenate([total[single], held_total])
-    holder = np.concatenate([holder[single], _values(own["rows"], np.uint32).astype(np.int64)])
+    holder = np.concatenate([holder[single], unpacked(own["rows"], np.uint32).astype(np.int64)])
     order = np.lexsort((shingles, total, holder))
     shingles, holder = shingles[order].view(np.int64), holder[order]
-    sizes = _values(own["sizes"], np.int64)
+    sizes = unpacked(own["sizes"], np.int64)
     shared = np.bincount(holder, minlength=len(sizes))
     # Shingles without another holder come first and find nobody.
     needed = np.where(sizes > 0, shared - least_overlap(sizes) + 1, 0)
     wanted = (needed > 0)[holder]
     ends = np.cumsum(np.where(needed > 0, shared, 0))
-    digests = _values(own["digests"], np.int64).reshape(-1, 2)
+    digests = unpacked(own["digests"], np.int64).reshape(-1, 2)
     return pa.table({
-        "doc_id": _values(own["doc_ids"], np.int64), "n_shingles": sizes,
+        "doc_id": unpacked(own["doc_ids"], np.int64), "n_shingles": sizes,
         "digest_a": digests[:, 0], "digest_b": digests[:, 1], "needed": np.maximum(needed, 0).astype(np.int32),
         "shared": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
                                            pa.array(shingles[wanted]))})

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreman.llm import (byte_pairs, fingerprints, jaccard, language, line_dedup, mixing, personal_data, quality,
-                         shards, top_k)
+from foreman.llm import (byte_pairs, fingerprints, jaccard, language, line_dedup, mixing, personal_data, phrase_index,
+                         quality, shards, top_k)
 from foreman.llm.tables import read_corpus
 
 QUERY_EVERY = 50
@@ -60,3 +60,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the corpus's repeated lines kept once."""
     return line_dedup.drop_repeated_lines(read_corpus(spark, data_dir, "documents"))
+
+
+def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of ``benchmark``, how much of them, and of which items."""
+    return phrase_index.contamination_report(read_corpus(spark, data_dir, "documents"),
+                                             read_corpus(spark, data_dir, "benchmark"))

@@ -25,12 +25,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, A-Z lower-cased, and where each row's words start and end."""
+def word_hashes(column: pa.Array, separators: np.ndarray = _SPACE,
+                alike: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, A-Z lower-cased, and where each row's words start and end.
+
+    ``separators`` tells for each byte value whether it parts words; ``alike``
+    names the byte that each byte counts as within a word.
+    """
     raw, starts, ends = utf8(column)
     if not len(raw):
         return np.zeros(0, np.uint64), starts * 0, starts * 0
-    space = _SPACE[raw]
+    space = separators[raw]
     after_space = np.concatenate([[True], space[:-1]])
     after_space[starts[starts < len(raw)]] = True
     heads = np.flatnonzero(after_space & ~space)
@@ -39,7 +44,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.diff(np.append(heads, len(raw)))
     offsets = np.arange(heads[0], len(raw)) - np.repeat(heads, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    values = _BYTE_HASH[_LOWER[raw[heads[0]:]]] * powers[offsets]
+    values = _BYTE_HASH[alike[raw[heads[0]:]]] * powers[offsets]
     values[space[heads[0]:]] = 0
     hashes = mix(np.add.reduceat(values, heads - heads[0]))
     return hashes, np.searchsorted(heads, starts), np.searchsorted(heads, ends)
