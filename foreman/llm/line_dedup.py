@@ -9,9 +9,12 @@ for its segments and for its substrings at the possible places of a shorter
 line's segments; lines with a common key form a cell and are compared.
 
 Lines that are linked over any number of steps form a group, of which one line
-stays.  A template with a counter in it makes a cell of thousands of variants.
-Such a cell is first compared in parts, which joins nearly all of them; then
-only the lines outside its largest group have to meet all others.
+stays.  Thousands of lines may share a segment, as variants of one template or
+as unlike lines with a common start.  A large cell is compared in small parts
+and with one of its lines.  Where groups remain that may still be linked, the
+lines get narrower cells: cut into PIECES pieces, two variants agree in all but
+MAX_EDITS of them, so lines meet only if they do.  In what is still a large
+cell then, the lines outside its largest group meet all others.
 """
 
 from __future__ import annotations
@@ -26,8 +29,11 @@ from foreman.session import checkpointed
 MAX_REPEATS = 6
 MAX_EDITS = 2
 MIN_CHARS = 24
-# Lines of a cell that are compared pair by pair at first.
-PART_LINES = 200
+# Lines of a cell that are compared pair by pair.
+PART_LINES = 16
+PIECES = 8
+# Bits of the table that tells which lines cannot be wanted; with many more lines it lets most pass.
+FILTER_BITS = 1 << 24
 
 
 def _segment(length: Column, k: int | Column) -> tuple[Column, Column]:
@@ -70,6 +76,29 @@ def probe_keys(line: Column, least: int = -MAX_EDITS) -> Column:
     return F.array_compact(F.flatten(keys))
 
 
+def narrow_keys(line: Column) -> Column:
+    """Keys of a line without MAX_EDITS = 2 of its pieces, of which any two variants have one in common.
+
+    The line is taken to be 0 to 2 characters longer than its partner.  Text
+    between the two edited pieces may be shifted, within the edits that this leaves.
+    """
+    places = [F.struct(*[F.lit(v).alias(n) for n, v in (("i", i), ("j", j), ("longer", longer), ("shift", shift))])
+              for i in range(PIECES) for j in range(i + 1, PIECES) for longer in range(MAX_EDITS + 1)
+              for shift in range(-MAX_EDITS, MAX_EDITS + 1) if abs(shift) + abs(longer - shift) <= MAX_EDITS]
+
+    def key(own_length: Column, place: Column) -> Column:
+        length = own_length - place["longer"]
+        start = lambda k: F.floor(length * k / PIECES).cast("int")
+        middle, last = start(place["i"] + 1), start(place["j"] + 1)
+        kept = [F.substring(line, F.lit(1), start(place["i"])),
+                F.substring(line, middle + place["shift"] + 1, start(place["j"]) - middle),
+                F.substring(line, last + place["longer"] + 1, length - last)]
+        return F.when(middle + place["shift"] >= 0, F.xxhash64(*kept, place["i"], place["j"], length))
+
+    keys = F.transform(F.array(F.length(line)), lambda n: F.transform(F.array(*places), lambda place: key(n, place)))
+    return F.array_distinct(F.array_compact(F.flatten(keys)))
+
+
 def within_edits(left: Column, right: Column) -> Column:
     """Whether two strings are at most MAX_EDITS edits apart."""
     return F.levenshtein(left, right, MAX_EDITS) >= 0
@@ -90,38 +119,70 @@ def distinct_lines(split: DataFrame) -> DataFrame:
     return keyed.groupBy("line_hash", "long", "keys").agg(F.count("*").alias("n"))
 
 
+def _possibly_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose hash is not in ``wanted``, told apart by a table of FILTER_BITS bits."""
+    word = F.floor(F.pmod(column, F.lit(FILTER_BITS)) / 64)
+    bit = F.expr(f"shiftleft(1L, CAST(pmod({column}, 64) AS int))")
+    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(bits), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
+
+
+def _cells(pieces: DataFrame) -> DataFrame:
+    """The rows ``cell, line_hash, ...`` whose cell holds several lines, with the cell's first line and number of parts."""
+    sizes = checkpointed(pieces.groupBy("cell").agg(F.min("line_hash").alias("first"), F.max("line_hash").alias("last"),
+                                                    F.ceil(F.count("*") / PART_LINES).alias("parts"))
+                         .where("first < last").drop("last"))
+    return checkpointed(_possibly_among(pieces, "cell", sizes).join(sizes, "cell"))
+
+
+def _pairs(cells: DataFrame) -> DataFrame:
+    """``a, b``: the lines of each part of a cell with each other, and all of its lines with its first."""
+    part = F.pmod(F.xxhash64("line_hash", "cell"), F.col("parts")).alias("part")
+    one, other = (cells.select("cell", part, F.col("line_hash").alias(name)) for name in "ab")
+    return (one.join(other, ["cell", "part"]).where("a < b").select("a", "b")
+            .unionByName(cells.where("parts > 1").select(F.col("first").alias("a"), F.col("line_hash").alias("b"))))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of line hashes whose lines are variants of each other."""
+    """The pairs of line hashes whose lines are variants of each other."""
     left = texts.select(F.col("line_hash").alias("a"), F.col("line").alias("left"))
     right = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("right"))
-    return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(left, "a").join(right, "b").where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
+    # The comparison takes long for so few bytes: without a fixed number, few tasks would do it.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(
+        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b")
+        .repartition(tasks, "a").distinct().join(left, "a").join(right, "b").where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
+
+
+def _unlinked(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """``cell, line_hash, group, largest``: the large cells whose lines are not all in one group yet."""
+    grouped = (cells.where("parts > 1").join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
+               .select("cell", "line_hash", F.coalesce("component", "line_hash").alias("group")))
+    several = (grouped.groupBy("cell", "group").agg(F.count("*").alias("n")).groupBy("cell")
+               .agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    return checkpointed(grouped.join(several.drop("groups"), "cell"))
 
 
 def line_groups(split: DataFrame, lines: DataFrame) -> DataFrame:
     """``line_hash, group``: the lines that have variants; those linked over any number of steps share a group."""
-    cell = Window.partitionBy("key")
-    members = checkpointed(
-        lines.where("long").select("line_hash", F.explode(F.array_distinct("keys")).alias("key"))
-        .withColumn("size", F.count("*").over(cell)).where("size > 1")
-        .withColumn("parts", F.ceil(F.col("size") / PART_LINES))
-        .withColumn("part", F.pmod(F.xxhash64("line_hash", "key"), F.col("parts"))))
-    texts = checkpointed(split.join(members.select("line_hash").distinct(), "line_hash")
-                         .groupBy("line_hash").agg(F.min("line").alias("line")))
-    one = members.select("key", "part", F.col("line_hash").alias("a"))
-    other = members.select("key", "part", F.col("line_hash").alias("b"))
-    links = checkpointed(_linked(one.join(other, ["key", "part"]).where("a < b"), texts))
+    cells = _cells(lines.where("long").select("line_hash", F.explode(F.array_distinct("keys")).alias("cell")))
+    members = cells.select("line_hash").distinct()
+    texts = checkpointed(_possibly_among(split, "line_hash", members).groupBy("line_hash").agg(F.min("line").alias("line"))
+                         .join(members, "line_hash"))
+    links = _linked(_pairs(cells), texts)
     groups = connected_components(links, "a", "b")
-    large = members.where("parts > 1")
-    if not large.isEmpty():
-        grouped = checkpointed(large.join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
-                               .select("key", "line_hash", F.coalesce("component", "line_hash").alias("group")))
-        largest = (grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
-                   .groupBy("key").agg(F.max_by("group", "n").alias("largest")))
-        outside = (grouped.join(largest, "key").where("group <> largest")
-                   .select("key", F.col("line_hash").alias("a"), F.col("group").alias("own")))
-        pairs = outside.join(grouped.withColumnRenamed("line_hash", "b"), "key").where("own <> group")
-        groups = connected_components(links.unionByName(_linked(pairs, texts)), "a", "b")
+    unlinked = _unlinked(cells, groups)
+    if not unlinked.isEmpty():
+        concerned = texts.join(unlinked.select("line_hash").distinct(), "line_hash")
+        cells = _cells(checkpointed(concerned.select("line_hash", F.explode(narrow_keys(F.col("line"))).alias("cell"))))
+        links = links.unionByName(_linked(_pairs(cells), texts))
+        groups = connected_components(links, "a", "b")
+        unlinked = _unlinked(cells, groups)
+        outside = unlinked.where("group <> largest").select("cell", F.col("line_hash").alias("a"), F.col("group").alias("own"))
+        pairs = outside.join(unlinked.withColumnRenamed("line_hash", "b"), "cell").where("own <> group").select("a", "b")
+        if not pairs.isEmpty():
+            groups = connected_components(links.unionByName(_linked(pairs, texts)), "a", "b")
     return groups.select(F.col("node").alias("line_hash"), F.col("component").alias("group"))
 
 

@@ -202,9 +202,10 @@ def test_edit_distance_and_segment_keys(spark):
         rows.append((left, "".join(right)))
     frame = spark.createDataFrame(rows, "a string, b string")
     keys = F.arrays_overlap(line_dedup.segment_keys(F.col("a")), line_dedup.probe_keys(F.col("b")))
-    for near, expected, met in frame.select(line_dedup.within_edits(F.col("a"), F.col("b")),
-                                            F.levenshtein("a", "b") <= line_dedup.MAX_EDITS, keys).collect():
-        assert near == expected and (met or not expected)
+    narrow = F.arrays_overlap(line_dedup.narrow_keys(F.col("a")), line_dedup.narrow_keys(F.col("b")))
+    for near, expected, *met in frame.select(line_dedup.within_edits(F.col("a"), F.col("b")),
+                                             F.levenshtein("a", "b") <= line_dedup.MAX_EDITS, keys, narrow).collect():
+        assert near == expected and (all(met) or not expected)
 
 
 def test_repeated_lines_stay_once(spark):
@@ -225,9 +226,9 @@ def test_long_lines_repeat_from_the_second_time(spark):
     assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "Two.\nshort"}
 
 
-@pytest.mark.parametrize("part_lines", [200, 7])
+@pytest.mark.parametrize("part_lines", [200, 3])
 def test_one_line_of_each_group_of_variants_stays(spark, monkeypatch, part_lines):
-    """Small parts compare the same cells in two steps."""
+    """With small parts, the same lines meet in narrower cells."""
     monkeypatch.setattr(line_dedup, "PART_LINES", part_lines)
     draw, lines = random.Random(4), [f"You are visitor number {k:03} of this page." for k in range(0, 120)]
     for _ in range(25):
