@@ -17,7 +17,7 @@ from foreman.sources.tables import read_source, read_status_stream, table_path
 from foreman.streaming import monitor
 
 
-# A backlog is worked off in micro-batches of so many files, which bounds the rows held per machine.
+# A backlog is worked off in micro-batches of so many files.
 MAX_FILES = 64
 DRAIN = {"availableNow": True}
 
@@ -35,8 +35,8 @@ def status_monitor_stream(spark: SparkSession, data_dir: str, base: str | None =
     base = base or run_dir(spark, "status_monitor")
     equipment = read_source(spark, "equipment", data_dir)
     resources = read_source(spark, "primary_resources", data_dir)
-    events = monitor.track_status(_stream(spark, data_dir, max_files), equipment)
-    queries = [monitor.write_period_stream(events, f"{base}/periods", f"{base}/checkpoint", equipment, resources, DRAIN),
+    queries = [monitor.write_period_stream(_stream(spark, data_dir, max_files), f"{base}/periods", f"{base}/checkpoint",
+                                           equipment, resources, DRAIN),
                monitor.quarantine_samples(_stream(spark, data_dir, max_files), f"{base}/quarantine",
                                           f"{base}/quarantine_checkpoint", equipment, DRAIN)]
     for query in queries:

@@ -1,35 +1,29 @@
-"""Continuous status tracking with checkpointed per-machine state.
+"""Continuous status tracking, one micro-batch at a time.
 
 Samples land as files and are read as a stream.  Samples of unknown machines
-go to a quarantine table.  Per machine, a state holds the
-last accepted position (``observed_at``, ``sample_id``), the status of the
-open period and its id and start; every micro-batch emits the periods that
-open and the periods that close.  The sinks write each micro-batch to its
-own folder, named by batch id, so a replayed batch rewrites the same rows
-and the table read back is unchanged.
+go to a quarantine table.  Per machine a stored state holds the newest accepted
+position (``observed_at``, ``sample_id``) and the status of the open period.
+A micro-batch starts from that state, finds its status changes with the same
+sliced scans as the batch history, and writes the periods it opens and closes
+and the next state.  The sinks write each micro-batch to its own folder, named
+by batch id, so a replayed batch rewrites the same rows and the table read back
+is unchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from foreman.functions.columns import cut
-from foreman.operators.status import LEVELS, SAMPLE_COLUMNS, known_machines, name_machines
-from foreman.session import ship_package
+from foreman.operators.ordered import carry, time_slice
+from foreman.operators.status import (ORDER, SAMPLE_COLUMNS, SLICE_SECONDS, known_machines, period_table, status_changes)
+from foreman.session import checkpointed
 from foreman.sources.schemas import STATUS_SAMPLES
 
-EVENT_SCHEMA = ("Id long, EquipmentId long, FromDate timestamp_ntz, ToDate timestamp_ntz, "
-                "TimeCategory string, Level1 string, Level2 string, Level3 string, Level4 string")
-STATE_SCHEMA = ("last_obs long, last_sid long, category string, level1 string, level2 string, "
-                "level3 string, level4 string, open_id long, open_from long")
 # The period log starts a new age after so many micro-batches: a day of one every 30 seconds.
 AGE_BATCHES = 2_880
-_EVENT_COLUMNS = ["Id", "EquipmentId", "FromDate", "ToDate", "TimeCategory", "Level1", "Level2", "Level3", "Level4"]
+# Samples of one machine that are put in landing order at once.
+LANDING_SLICE = 50_000
 
 
 def accepted_samples(stream: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -37,91 +31,60 @@ def accepted_samples(stream: DataFrame, equipment: DataFrame) -> DataFrame:
     return stream.join(known_machines(equipment), "equipment_id", "left_semi")
 
 
-def _micros(series: pd.Series) -> list[int]:
-    return series.astype("datetime64[us]").astype("int64").tolist()
-
-
-def _differs(accepted: tuple, category: str, levels: tuple) -> bool:
-    """The monitor's change rule: category differs, or a level non-NULL on both sides differs."""
-    if accepted[0] != category:
-        return True
-    for a, b in zip(accepted[1:], levels):
-        if a is not None and b is not None and a != b:
-            return True
-    return False
-
-
-def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    machine = int(key[0])
-    frames = [b for b in batches]
-    rows = pd.concat(frames, ignore_index=True).sort_values("sample_id", kind="stable")
-    if state.exists:
-        (last_obs, last_sid, category, l1, l2, l3, l4, open_id, open_from) = state.get
-        accepted = (category, l1, l2, l3, l4)
-    else:
-        last_obs = last_sid = open_id = open_from = None
-        accepted = None
-    events = []
-    obs_list = _micros(rows["observed_at"])
-    sids = rows["sample_id"].tolist()
-    cats = rows["time_category"].tolist()
-    levels = list(zip(*[rows[c].where(rows[c].notna(), None).tolist() for c in LEVELS]))
-    for obs, sid, cat, lv in zip(obs_list, sids, cats, levels):
-        if last_obs is not None and (obs, sid) <= (last_obs, last_sid):
-            continue  # late or redelivered
-        last_obs, last_sid = obs, sid
-        if accepted is not None and not _differs(accepted, cat, lv):
-            continue
-        if accepted is not None:
-            events.append((open_id, machine, open_from, obs, *accepted))
-        accepted = (cat, *lv)
-        open_id, open_from = sid, obs
-        events.append((sid, machine, obs, None, *accepted))
-    if accepted is not None:
-        state.update((last_obs, last_sid, *accepted, open_id, open_from))
-    if events:
-        out = pd.DataFrame(events, columns=_EVENT_COLUMNS)
-        for c in ("FromDate", "ToDate"):
-            out[c] = pd.to_datetime(out[c], unit="us")
-        yield out
-
-
-def track_status(stream: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Period events per machine: a row when a period opens, another when it closes."""
-    ship_package(stream.sparkSession)
-    samples = accepted_samples(stream, equipment).select(*SAMPLE_COLUMNS)
-    return samples.groupBy("equipment_id").applyInPandasWithState(
-        _track, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def period_rows(events: DataFrame, equipment: DataFrame, primary_resources: DataFrame) -> DataFrame:
-    """Period events as period-table rows: resource resolved, text cut, NULL levels as ''."""
-    named = name_machines(events, equipment, primary_resources, id_column="EquipmentId")
-    return named.select(
-        "Id", "EquipmentId", cut("ResourceName").alias("ResourceName"), "ResourceId",
-        F.lit(None).cast("long").alias("TemplateId"), F.lit(0).alias("IsException"),
-        "FromDate", "ToDate", cut("TimeCategory").alias("TimeCategory"),
-        *[F.coalesce(cut(f"Level{i}"), F.lit("")).alias(f"Level{i}") for i in range(1, 5)],
-        F.lit(0).alias("Consumed"))
-
-
-def write_period_stream(events: DataFrame, target: str, checkpoint: str, equipment: DataFrame,
+def track_status(samples: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The status periods that new samples open and close, and the state after them.
+
+    samples: those of known machines, in any order; they count in the order of
+    ``sample_id``.  A sample observed before an earlier one is late and ignored.
+    state: what the call before returned, NULL at first; one row per machine with
+    the sample that opened its period and ``newest``, its newest accepted position.
+    The first result has the columns of a sample and ``ToDate``, NULL while open.
+    """
+    position = F.struct(*ORDER)
+    samples = samples.select(*SAMPLE_COLUMNS).dropDuplicates(["sample_id"])
+    if state is None:
+        state = samples.sparkSession.createDataFrame([], STATUS_SAMPLES).withColumn("newest", position)
+    landing = F.floor(F.col("sample_id") / LANDING_SLICE).cast("long")
+    ahead = carry(samples, ["equipment_id"], ["sample_id"], position, landing, "earlier", how="max").join(
+        state.select("equipment_id", "newest"), "equipment_id", "left")
+    passed = F.greatest("earlier", "newest")
+    accepted = checkpointed(ahead.where(passed.isNull() | (position > passed)).select(*SAMPLE_COLUMNS))
+    # A machine's open status comes before all of its new samples.
+    changes = checkpointed(status_changes(state.select(*SAMPLE_COLUMNS).unionByName(accepted)))
+    periods = carry(changes, ["equipment_id"], ORDER, F.col("observed_at"), time_slice("observed_at", SLICE_SECONDS),
+                    "ToDate", reverse=True)
+    known = state.select("sample_id", F.lit(True).alias("__known"))
+    events = periods.join(known, "sample_id", "left").where("__known IS NULL OR ToDate IS NOT NULL").drop("__known")
+    newest = (accepted.select("equipment_id", position.alias("newest")).unionByName(state.select("equipment_id", "newest"))
+              .groupBy("equipment_id").agg(F.max("newest").alias("newest")))
+    rest = [c for c in SAMPLE_COLUMNS if c not in ("equipment_id", *ORDER)]
+    opened = changes.groupBy("equipment_id").agg(F.max(F.struct(*ORDER, *rest)).alias("open"))
+    return events, opened.join(newest, "equipment_id").select(
+        *[F.col(c if c == "equipment_id" else f"open.{c}").alias(c) for c in SAMPLE_COLUMNS], "newest")
+
+
+def write_period_stream(stream: DataFrame, target: str, checkpoint: str, equipment: DataFrame,
                         primary_resources: DataFrame, trigger: dict | None = None, age_batches: int = AGE_BATCHES):
     """Write each micro-batch's opens and closes to ``target/changes/age=<n>/batch=<id>``.
 
     Overwriting the batch's own folder makes a replayed batch harmless.  When
     an age ends, the period table as it then stands is written to
     ``target/folded``, so ``read_period_table`` never needs the log of earlier ages.
+    The machines' states take turns in two folders, so the one before a replayed batch is still there.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        states = [f"{target}/state/turn={turn % 2}" for turn in (batch_id - 1, batch_id)]
         age, place = divmod(batch_id, age_batches)
         if age and place == 0:
             folded = _latest_periods(_period_log(batch.sparkSession, target, age - 1))
             folded.write.mode("overwrite").parquet(f"{target}/folded/age={age - 1}")
-        rows = period_rows(batch, equipment, primary_resources)
+        events, state = track_status(accepted_samples(batch, equipment),
+                                     batch.sparkSession.read.parquet(states[0]) if batch_id else None)
+        state.write.mode("overwrite").parquet(states[1])
+        rows = period_table(events, equipment, primary_resources)
         rows.write.mode("overwrite").parquet(f"{target}/changes/age={age}/batch={batch_id}")
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
     return writer.start()
 

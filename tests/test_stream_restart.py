@@ -42,8 +42,7 @@ def test_monitor_resumes_without_duplicates(spark):
     def run_once(max_files):
         from foreman.sources.tables import read_status_stream
         stream = read_status_stream(spark, landing, max_files_per_trigger=max_files)
-        events = monitor.track_status(stream, eq_df)
-        q = monitor.write_period_stream(events, f"{base}/periods", f"{base}/checkpoint", eq_df, res_df,
+        q = monitor.write_period_stream(stream, f"{base}/periods", f"{base}/checkpoint", eq_df, res_df,
                                         {"availableNow": True}, age_batches=2)
         q.awaitTermination()
 
