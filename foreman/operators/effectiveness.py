@@ -13,6 +13,7 @@ from foreman.operators.status import machine_names
 
 # Operations and downtimes meet in slices of about an operation's length.
 MEETING_SECONDS = 6 * 3600
+HELD_UP = ("Blocked", "Starved")
 
 
 def oee_by_machine(history: DataFrame, equipment: DataFrame, entries: DataFrame, rates: DataFrame, as_of: str,
@@ -46,6 +47,36 @@ def oee_by_machine(history: DataFrame, equipment: DataFrame, entries: DataFrame,
             .withColumn("Oee", F.col("Availability") * F.col("Performance") * F.col("Quality")))
 
 
+def line_bottlenecks(history: DataFrame, equipment: DataFrame, as_of: str) -> DataFrame:
+    """Per machine that was down: its line, its hours down, and how long it held up the others on its line meanwhile.
+
+    A machine is held up while it is blocked or starved.  Downtimes and held-up
+    periods of a line meet in slices of an hour, each with its part of that hour.
+    """
+    end = F.least(F.coalesce("ToDate", ntz(as_of)), ntz(as_of))
+    lines = equipment.groupBy(F.col("equip_pk").alias("EquipmentId")).agg(F.min("equip_superior").alias("Line"))
+    spans = (history.where(F.col("TimeCategory").isin(DOWN, *HELD_UP)).select(
+        "EquipmentId", "TimeCategory", epoch_micros("FromDate").alias("from"), epoch_micros(end).alias("to"))
+        .where(F.col("to") > F.col("from")).join(lines, "EquipmentId", "left"))
+    is_down = F.col("TimeCategory") == DOWN
+    down = spans.where(is_down).groupBy("EquipmentId", "Line").agg((F.sum(F.col("to") - F.col("from")) / MICROS_PER_HOUR)
+                                                                   .alias("DownHours"))
+    hours = F.sequence(F.floor(F.col("from") / MICROS_PER_HOUR), F.floor((F.col("to") - 1) / MICROS_PER_HOUR))
+    start = F.col("hour") * MICROS_PER_HOUR
+    parts = (spans.where("Line IS NOT NULL").withColumn("hour", F.explode(hours))
+             .withColumn("from", F.greatest("from", start)).withColumn("to", F.least("to", start + MICROS_PER_HOUR)))
+    held = parts.where(~is_down).select("Line", "hour", F.col("EquipmentId").alias("Held"), F.col("from").alias("since"),
+                                        F.col("to").alias("until"))
+    shared = F.least("to", "until") - F.greatest("from", "since")
+    pairs = (parts.where(is_down).join(held, ["Line", "hour"]).where((F.col("EquipmentId") != F.col("Held")) & (shared > 0))
+             .groupBy("EquipmentId", "Held").agg(F.sum(shared).alias("micros")))
+    most = F.max(F.struct("micros", (-F.col("Held")).alias("held")))
+    totals = pairs.groupBy("EquipmentId").agg((F.sum("micros") / MICROS_PER_HOUR).alias("HeldUpHours"),
+                                              (-most["held"]).alias("MostHeldUp"))
+    return down.join(totals, "EquipmentId", "left").select(
+        "EquipmentId", "Line", "DownHours", F.coalesce("HeldUpHours", F.lit(0.0)).alias("HeldUpHours"), "MostHeldUp")
+
+
 def operation_downtime(history: DataFrame, equipment: DataFrame, entries: DataFrame, as_of: str,
                        end_hours: float) -> DataFrame:
     """Operations that downtime of their machine interrupted: for how long, how often and mainly why.

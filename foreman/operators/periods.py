@@ -182,6 +182,14 @@ def published_scope(dataset_id: int = PUBLISHED_DATASET) -> Column:
             & (F.col("DatasetId") == dataset_id))
 
 
+def downtime_offset(settings: DataFrame) -> float | None:
+    """The assumed length of an open period in hours; several settings rows fail the job."""
+    rows = settings.select("DowntimeOffsetHours").limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("the scheduler has several rows of settings")
+    return rows[0][0] if rows else None
+
+
 def publish_downtime(calendar: DataFrame, periods: DataFrame, calendar_states: DataFrame,
                      offset_hours: float | None, as_of: str, days: float = RETENTION_DAYS,
                      dataset_id: int = PUBLISHED_DATASET) -> tuple[DataFrame, DataFrame]:
@@ -193,9 +201,13 @@ def publish_downtime(calendar: DataFrame, periods: DataFrame, calendar_states: D
     period; the periods are all marked consumed, then expired ones purged,
     so an expired period is published once more before it goes.  Write the
     calendar first: a retry after a failure between the writes is harmless.
+    In a calendar with an ``Id``, kept rows keep theirs and new ones get unused ones.
     """
     from foreman.operators.sync import replace_where
     exceptions = calendar_exceptions(periods, calendar_states, offset_hours, dataset_id)
+    if "Id" in calendar.columns:
+        highest = calendar.agg(F.max("Id")).first()[0] or 0
+        exceptions = exceptions.withColumn("Id", F.monotonically_increasing_id() + highest + 1)
     new_calendar = replace_where(calendar, exceptions, published_scope(dataset_id))
     new_periods = purge_periods(mark_consumed(periods), as_of, days)
     return new_calendar, new_periods

@@ -243,6 +243,17 @@ def calendar_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.calendar_exceptions(_periods(spark, data_dir), states, DOWNTIME_OFFSET_HOURS)
 
 
+def publish_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler calendar with all stored periods published into it; the periods are written beside it."""
+    states = _t(spark, data_dir, "code_lists").where("List = 'calendar_state'").select("Id", "Name")
+    calendar, stored = periods.publish_downtime(_t(spark, data_dir, "calendar"), _periods(spark, data_dir), states,
+                                                periods.downtime_offset(_t(spark, data_dir, "settings")), AS_OF)
+    base = run_dir(spark, "publish_downtime")
+    write_table(calendar, f"{base}/calendar")
+    write_table(stored, f"{base}/periods")
+    return spark.read.parquet(f"{base}/calendar").drop("Id")
+
+
 def open_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resources with more than one open period."""
     return periods.open_period_audit(_periods(spark, data_dir))
@@ -363,6 +374,11 @@ def operation_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
                                             _t(spark, data_dir, "entries"), AS_OF, COMPLETED_END_HOURS)
 
 
+def line_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines whose downtime holds up others on their line."""
+    return effectiveness.line_bottlenecks(_history(spark, data_dir), _t(spark, data_dir, "equipment"), AS_OF)
+
+
 def _mapped_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from foreman.plans.imports import order_fields
     return order_fields(order_info_feed(spark, data_dir))

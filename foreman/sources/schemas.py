@@ -65,6 +65,8 @@ CALENDAR = _schema(("ResourceId", L), ("TemplateId", L), ("StateId", L), ("IsExc
                    ("Efficiency", D), ("CostFactor", D), ("DatasetId", I))
 RESOURCE_CALENDAR = StructType([StructField("Id", L, True), *CALENDAR.fields])
 CALENDAR_STATES = _schema(("Id", L), ("Name", S))
+CODE_LISTS = _schema(("Id", L), ("List", S), ("Name", S), ("Description", S))
+SETTINGS = _schema(("Id", L), ("DowntimeOffsetHours", D))
 
 STATUS_CODES = _schema(("id", S), ("Description", S))
 STATUS_LIST = _schema(("Name", S), ("Description", S))
@@ -92,7 +94,10 @@ SOURCE_TABLES: dict[str, StructType] = {
     "periods": PERIODS,
     "monitor_sessions": MONITOR_SESSIONS,
     "calendar": RESOURCE_CALENDAR,
+    "code_lists": CODE_LISTS,
+    "settings": SETTINGS,
 }
 
 # The tables that the nightly extract brings; the others arrive or change during the day.
-EXTRACT_TABLES = [name for name in SOURCE_TABLES if name not in ("status_samples", "monitor_sessions", "calendar")]
+_OTHERS = ("status_samples", "monitor_sessions", "calendar", "code_lists", "settings")
+EXTRACT_TABLES = [name for name in SOURCE_TABLES if name not in _OTHERS]

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["equipment_class", "equipment", "mes_orders", "entries", "equipment_spec", "segment_properties",
           "tool_spec", "tool_item", "tool_version", "status_samples", "primary_resources", "periods",
-          "monitor_sessions", "calendar"]
+          "monitor_sessions", "calendar", "code_lists", "settings"]
 
 
 def data_dir(scale: str) -> str:
