@@ -59,7 +59,9 @@ BASE_KINDS = {
                   lambda span: F.lit(True), 0.8, "mail|contact|write", "@"),
     "ip": Kind(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
                lambda span: span.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$"), 0.6, r"\bip\b|address|host|server", "."),
-    "card": Kind(r"[0-9]++(?:[\x20-][0-9]++)*+",
+    # Only from the start of a digit sequence, and only with 13 to 19 digits: most numbers are no candidates.
+    "card": Kind(r"(?<![0-9])(?<![0-9][\x20-])(?=[0-9](?:[\x20-]?[0-9]){12})(?![0-9](?:[\x20-]?[0-9]){19})"
+                 r"[0-9]++(?:[\x20-][0-9]++)*+",
                  lambda span: F.length(_digits(span)).between(13, 19) & luhn(span), 0.7,
                  "card|credit|visa|pay", ""),
     "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", _count_between(9, 15), 0.6, "phone|call|tel|mobile", "+"),

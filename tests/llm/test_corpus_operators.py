@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from fractions import Fraction
 
@@ -113,6 +114,22 @@ def test_shards_are_equal_and_gapless(documents):
     assert all(sorted(part) == list(range(len(part))) for _, part in rows.groupby("shard")["slot"])
 
 
+def test_equal_texts_share_a_shard(spark, documents):
+    """A made-up text takes two fifths of a shard, another more than a whole one."""
+    total = documents.selectExpr("sum(octet_length(text) + 8)").first()[0]
+    extra = [(10**6 + k, "a" * 992) for k in range(total // 24 * 2 // 5 // 1000)]
+    extra += [(2 * 10**6 + k, "b" * 992) for k in range(total // 16 // 1000)]
+    both = documents.select("doc_id", "text").unionByName(spark.createDataFrame(extra, "doc_id long, text string"))
+    rows = shards.shard_documents(both).join(both, "doc_id").toPandas()
+    spread = rows.groupby(rows["text"].fillna("")).agg(shards=("shard", "nunique"), size=("size", "sum"))
+    target = rows["size"].sum() / 24
+    assert (spread.loc[spread["size"] <= target, "shards"] == 1).all() and spread.loc["b" * 992, "shards"] == 2
+    assert (rows["size"] == rows["text"].map(lambda t: len((t or "").encode()) + 8)).all()
+    assert (rows["text_crc32"] == rows["text"].map(lambda t: zlib.crc32((t or "").encode()))).all()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert sizes.max() - sizes.min() <= 2 * rows["size"].max()
+
+
 def test_tree_encoding_equals_the_tokenizer():
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -178,6 +195,7 @@ def test_personal_data_equals_plain_matching(spark, documents):
     # Made-up personal data for the test.
     invented = ["é a@b.co_x@d.org, x@y@z.com 1.2.3.4.5.6.7.8 300.1.1.1 0010.1.2.3", "4111 1111-1111 1111 +1 (555) 123-4567.",
                 "7" * 30_000, "a." * 20_000, "iban GB82WEST12345698765432, ssn 078-05-1120, 078-05-1120",
+                " ".join(["17, 4"] * 60_000), "4111 1111 1111 1111 " * 3, "1234567890 4111111111111111, 4111111111111111-1-1-1-1",
                 "ping 8.8.8.8", "+1 2 3 4 5 6 7 8 9", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"]
     extra = spark.createDataFrame([(-1 - k, t) for k, t in enumerate(invented)], "doc_id long, text string")
     both = documents.select("doc_id", "text").unionByName(extra)
@@ -256,6 +274,15 @@ def test_quality_of_unseen_labels(spark, documents):
     assert np.mean([r.keep == bool(r.quality) for r in rows]) > 0.95
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Made-up rows: a part loaded twice, copies without an id, and an id that two texts share."""
+    import corpus_pipeline
+    one, two = (" ".join(f"{word}{k}" for k in range(30)) for word in ("red", "blue"))
+    rows = [(1, one), (1, one), (None, one), (2, two), (2, "a text of its own"), (3, two)]
+    kept = corpus_pipeline.one_per_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in kept) == sorted([one, two, "a text of its own"])
+
+
 def test_pipeline_over_odd_documents(spark, odd_documents, tmp_path):
     import corpus_pipeline
     odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
