@@ -34,9 +34,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = link_similar(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, rows that repeat an id among them."""
+    # The rows' own numbers tell apart what an id may not.
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("document"))
+    copies = link_similar(rows.select("doc_id", "text")).where("doc_id <> component_id").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").select("document.*")
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
