@@ -13,8 +13,12 @@ stays.  Thousands of lines may share a segment, as variants of one template or
 as unlike lines with a common start.  A large cell is compared in small parts
 and with one of its lines.  Where groups remain that may still be linked, the
 lines get narrower cells: cut into PIECES pieces, two variants agree in all but
-MAX_EDITS of them, so lines meet only if they do.  In what is still a large
-cell then, the lines outside its largest group meet all others.
+MAX_EDITS of them, so lines meet only if they do.  What is still a large cell
+then is split around its centre, the line with the most frequent texts in both
+pieces left out.  A line that differs from the centre in one piece and a line
+that differs in the other are variants only if both are variants of the centre,
+so lines meet only if they differ from it in the same piece.  Of these, the
+lines outside the largest group meet all others.
 """
 
 from __future__ import annotations
@@ -77,7 +81,10 @@ def probe_keys(line: Column, least: int = -MAX_EDITS) -> Column:
 
 
 def narrow_keys(line: Column) -> Column:
-    """Keys of a line without MAX_EDITS = 2 of its pieces, of which any two variants have one in common.
+    """``cell, one, other, own``: keys of a line without MAX_EDITS = 2 of its pieces; any two variants share a cell.
+
+    ``one`` and ``other`` are hashes of the pieces left out.  In one of the
+    cells that two variants share, at least one of them has its ``own`` places.
 
     The line is taken to be 0 to 2 characters longer than its partner.  Text
     between the two edited pieces may be shifted, within the edits that this leaves.
@@ -93,7 +100,12 @@ def narrow_keys(line: Column) -> Column:
         kept = [F.substring(line, F.lit(1), start(place["i"])),
                 F.substring(line, middle + place["shift"] + 1, start(place["j"]) - middle),
                 F.substring(line, last + place["longer"] + 1, length - last)]
-        return F.when(middle + place["shift"] >= 0, F.xxhash64(*kept, place["i"], place["j"], length))
+        left_out = [F.substring(line, start(place["i"]) + 1, middle + place["shift"] - start(place["i"])),
+                    F.substring(line, start(place["j"]) + place["shift"] + 1,
+                                last + place["longer"] - start(place["j"]) - place["shift"])]
+        return F.when(middle + place["shift"] >= 0, F.struct(
+            F.xxhash64(*kept, place["i"], place["j"], length).alias("cell"), F.xxhash64(left_out[0]).alias("one"),
+            F.xxhash64(left_out[1]).alias("other"), ((place["longer"] == 0) & (place["shift"] == 0)).alias("own")))
 
     keys = F.transform(F.array(F.length(line)), lambda n: F.transform(F.array(*places), lambda place: key(n, place)))
     return F.array_distinct(F.array_compact(F.flatten(keys)))
@@ -156,12 +168,38 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _unlinked(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """``cell, line_hash, group, largest``: the large cells whose lines are not all in one group yet."""
-    grouped = (cells.where("parts > 1").join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
-               .select("cell", "line_hash", F.coalesce("component", "line_hash").alias("group")))
-    several = (grouped.groupBy("cell", "group").agg(F.count("*").alias("n")).groupBy("cell")
-               .agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
-    return checkpointed(grouped.join(several.drop("groups"), "cell"))
+    """The rows of the large cells whose lines are not all in one ``group`` yet."""
+    grouped = (cells.where("parts > 1").drop("first", "parts")
+               .join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
+               .withColumn("group", F.coalesce("component", "line_hash")).drop("component"))
+    several = grouped.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return checkpointed(grouped.join(several.select("cell"), "cell"))
+
+
+def _around_centres(cells: DataFrame) -> DataFrame:
+    """``a, b``: the pairs of lines in narrow cells that may link groups, as the module's text says."""
+    def most_frequent(piece: str) -> DataFrame:
+        return (cells.groupBy("cell", piece).agg(F.count("*").alias("n"))
+                .groupBy("cell").agg(F.max_by(piece, F.struct("n", piece)).alias(f"usual_{piece}")))
+
+    usual = most_frequent("one").join(most_frequent("other"), "cell")
+    differs = [F.col(piece) != F.col(f"usual_{piece}") for piece in ("one", "other")]
+    centre = F.min(F.when(~differs[0] & ~differs[1], F.col("line_hash"))).alias("centre")
+    placed = cells.join(usual, "cell")
+    placed = checkpointed(placed.join(placed.groupBy("cell").agg(centre), "cell"))
+    # Without a centre, all lines of the cell stay together.
+    sides = F.array(F.when(F.col("centre").isNull() | differs[0], F.xxhash64("cell", F.lit(0))),
+                    F.when(F.col("centre").isNotNull() & differs[1], F.xxhash64("cell", F.lit(1))))
+    side = placed.select(F.explode(F.array_compact(sides)).alias("side"), "line_hash", "group", "own")
+    largest = (side.groupBy("side", "group").agg(F.count("*").alias("n")).groupBy("side")
+               .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    side = checkpointed(side.join(largest, "side"))
+    outside = side.where("group <> largest").select("side", F.col("line_hash").alias("a"), F.col("group").alias("group_a"),
+                                                    F.col("own").alias("own_a"))
+    met = outside.join(side.withColumnRenamed("line_hash", "b"), "side").where("group_a <> group AND (own OR own_a)")
+    return met.select("a", "b").unionByName(
+        placed.where("centre IS NOT NULL").select(F.col("centre").alias("a"), F.col("line_hash").alias("b")))
 
 
 def line_groups(split: DataFrame, lines: DataFrame) -> DataFrame:
@@ -175,14 +213,12 @@ def line_groups(split: DataFrame, lines: DataFrame) -> DataFrame:
     unlinked = _unlinked(cells, groups)
     if not unlinked.isEmpty():
         concerned = texts.join(unlinked.select("line_hash").distinct(), "line_hash")
-        cells = _cells(checkpointed(concerned.select("line_hash", F.explode(narrow_keys(F.col("line"))).alias("cell"))))
+        cells = _cells(checkpointed(concerned.select("line_hash", F.inline(narrow_keys(F.col("line"))))))
         links = links.unionByName(_linked(_pairs(cells), texts))
         groups = connected_components(links, "a", "b")
         unlinked = _unlinked(cells, groups)
-        outside = unlinked.where("group <> largest").select("cell", F.col("line_hash").alias("a"), F.col("group").alias("own"))
-        pairs = outside.join(unlinked.withColumnRenamed("line_hash", "b"), "cell").where("own <> group").select("a", "b")
-        if not pairs.isEmpty():
-            groups = connected_components(links.unionByName(_linked(pairs, texts)), "a", "b")
+        if not unlinked.isEmpty():
+            groups = connected_components(links.unionByName(_linked(_around_centres(unlinked), texts)), "a", "b")
     return groups.select(F.col("node").alias("line_hash"), F.col("component").alias("group"))
 
 

@@ -220,7 +220,7 @@ def test_edit_distance_and_segment_keys(spark):
         rows.append((left, "".join(right)))
     frame = spark.createDataFrame(rows, "a string, b string")
     keys = F.arrays_overlap(line_dedup.segment_keys(F.col("a")), line_dedup.probe_keys(F.col("b")))
-    narrow = F.arrays_overlap(line_dedup.narrow_keys(F.col("a")), line_dedup.narrow_keys(F.col("b")))
+    narrow = F.arrays_overlap(*[F.transform(line_dedup.narrow_keys(F.col(c)), lambda key: key["cell"]) for c in "ab"])
     for near, expected, *met in frame.select(line_dedup.within_edits(F.col("a"), F.col("b")),
                                              F.levenshtein("a", "b") <= line_dedup.MAX_EDITS, keys, narrow).collect():
         assert near == expected and (all(met) or not expected)
@@ -244,7 +244,7 @@ def test_long_lines_repeat_from_the_second_time(spark):
     assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "Two.\nshort"}
 
 
-@pytest.mark.parametrize("part_lines", [200, 3])
+@pytest.mark.parametrize("part_lines", [200, 4, 3])
 def test_one_line_of_each_group_of_variants_stays(spark, monkeypatch, part_lines):
     """With small parts, the same lines meet in narrower cells."""
     monkeypatch.setattr(line_dedup, "PART_LINES", part_lines)
@@ -255,6 +255,14 @@ def test_one_line_of_each_group_of_variants_stays(spark, monkeypatch, part_lines
             k = draw.randrange(len(base))
             base = base[:k] + draw.choice(["", "x", "yz"]) + base[k + draw.randint(0, 2):]
             lines.append(base)
+    # Made-up near copies of one line: some changed words are variants, most are not.
+    words = [f"{''.join(draw.choices('aeinst', k=4))}" for _ in range(20)]
+    for k in range(80):
+        changed = list(words)
+        for place in draw.sample(range(20), draw.randint(1, 3)):
+            changed[place] = draw.choice([changed[place][:-1] + draw.choice("xyz"), "".join(draw.choices("bcdfg", k=5))])
+        lines.append(" ".join(changed))
+    lines += [" ".join(words)] if part_lines > 3 else []
     lines = [line for line in dict.fromkeys(lines) if len(line) >= line_dedup.MIN_CHARS]
     draw.shuffle(lines)
     pairs = spark.createDataFrame(list(enumerate(lines)), "k long, line string")
