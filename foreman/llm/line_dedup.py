@@ -81,9 +81,9 @@ def probe_keys(line: Column, least: int = -MAX_EDITS) -> Column:
 
 
 def narrow_keys(line: Column) -> Column:
-    """``cell, one, other, own``: keys of a line without MAX_EDITS = 2 of its pieces; any two variants share a cell.
+    """``cell, one, other, i, j, own``: keys of a line without MAX_EDITS = 2 of its pieces; any two variants share a cell.
 
-    ``one`` and ``other`` are hashes of the pieces left out.  In one of the
+    ``one`` and ``other`` are hashes of the left out pieces ``i`` and ``j``.  In one of the
     cells that two variants share, at least one of them has its ``own`` places.
 
     The line is taken to be 0 to 2 characters longer than its partner.  Text
@@ -105,7 +105,8 @@ def narrow_keys(line: Column) -> Column:
                                 last + place["longer"] - start(place["j"]) - place["shift"])]
         return F.when(middle + place["shift"] >= 0, F.struct(
             F.xxhash64(*kept, place["i"], place["j"], length).alias("cell"), F.xxhash64(left_out[0]).alias("one"),
-            F.xxhash64(left_out[1]).alias("other"), ((place["longer"] == 0) & (place["shift"] == 0)).alias("own")))
+            F.xxhash64(left_out[1]).alias("other"), place["i"].alias("i"), place["j"].alias("j"),
+            ((place["longer"] == 0) & (place["shift"] == 0)).alias("own")))
 
     keys = F.transform(F.array(F.length(line)), lambda n: F.transform(F.array(*places), lambda place: key(n, place)))
     return F.array_distinct(F.array_compact(F.flatten(keys)))
@@ -188,16 +189,23 @@ def _around_centres(cells: DataFrame) -> DataFrame:
     placed = cells.join(usual, "cell")
     placed = checkpointed(placed.join(placed.groupBy("cell").agg(centre), "cell"))
     # Without a centre, all lines of the cell stay together.
-    sides = F.array(F.when(F.col("centre").isNull() | differs[0], F.xxhash64("cell", F.lit(0))),
-                    F.when(F.col("centre").isNotNull() & differs[1], F.xxhash64("cell", F.lit(1))))
-    side = placed.select(F.explode(F.array_compact(sides)).alias("side"), "line_hash", "group", "own")
+    alone = F.col("centre").isNull()
+    free = alone | (differs[0] & differs[1])
+    # Lines that differ in one piece only share a cell for each other piece; one of these will do.
+    sides = F.array(
+        F.when(alone | differs[0], F.struct(F.xxhash64("cell", F.lit(0)).alias("side"), (F.col("j") == PIECES - 1).alias("chosen"))),
+        F.when(~alone & differs[1], F.struct(F.xxhash64("cell", F.lit(1)).alias("side"), (F.col("i") == 0).alias("chosen"))))
+    side = placed.select(F.inline(F.array_compact(sides)), "line_hash", "group", "own", free.alias("free"))
     largest = (side.groupBy("side", "group").agg(F.count("*").alias("n")).groupBy("side")
                .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
     side = checkpointed(side.join(largest, "side"))
     outside = side.where("group <> largest").select("side", F.col("line_hash").alias("a"), F.col("group").alias("group_a"),
-                                                    F.col("own").alias("own_a"))
-    met = outside.join(side.withColumnRenamed("line_hash", "b"), "side").where("group_a <> group AND (own OR own_a)")
+                                                    F.col("own").alias("own_a"), (F.col("free") | F.col("chosen")).alias("meets_all"))
+    others = side.withColumnRenamed("line_hash", "b")
+    met = (outside.where("meets_all").join(others, "side")
+           .unionByName(outside.where("NOT meets_all").join(others.where("free"), "side"))
+           .where("group_a <> group AND (own OR own_a)"))
     return met.select("a", "b").unionByName(
         placed.where("centre IS NOT NULL").select(F.col("centre").alias("a"), F.col("line_hash").alias("b")))
 
@@ -251,8 +259,10 @@ def drop_repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) ->
     be with an empty text.  A NULL text stays NULL, with 0 lines.  Rows that
     repeat an id and text are treated alike.
     """
+    # The text, most of a row, is sent once only.
+    others = [documents[f"`{name.replace('`', '``')}`"] for name in documents.columns if name != "text"]
     documents_by_text = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text",
-                                         F.struct("*").alias("document"))
+                                         F.struct(*others).alias("document"))
     found = repeated_lines(documents.select("doc_id", "text"), max_repeats)
     joined = documents_by_text.join(found, ["doc_id", "text_hash"], "left")
     dropped = F.coalesce("repeated", F.array().cast("array<int>"))
