@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foreman.operators import repair, status
 from foreman.operators.effectiveness import long_downtimes
+from foreman.plans import jobs
 from foreman.session import run_dir
-from foreman.sources.tables import read_source, read_status_stream, table_path
+from foreman.sources.tables import read_source, read_status_stream, table_path, write_table
 from foreman.streaming import monitor
 
 
@@ -65,6 +67,21 @@ def long_downtime_alerts_stream(spark: SparkSession, data_dir: str, base: str |
     return long_downtimes(status_monitor_stream(spark, data_dir, f"{base}/monitor", max_files), board)
 
 
+def repair_streamed_history(spark: SparkSession, data_dir: str, base: str | None = None,
+                            tracked: DataFrame | None = None) -> DataFrame:
+    """Put late samples into the monitor's history and report the time per machine and day that this changes.
+
+    The corrected period table is written to ``base/corrected``.  ``tracked``
+    is the history to repair; without one, the monitor tracks it first.
+    """
+    base = base or run_dir(spark, "history_repair")
+    if tracked is None:
+        tracked = status_monitor_stream(spark, data_dir, f"{base}/monitor")
+    late = status.late_samples(jobs.valid_samples(spark, data_dir))
+    write_table(repair.corrected_history(tracked, jobs.status_history_backfill(spark, data_dir), late), f"{base}/corrected")
+    return repair.changed_hours(tracked, spark.read.parquet(f"{base}/corrected"), jobs.AS_OF)
+
+
 def _land(spark: SparkSession, data_dir: str, base: str, max_files: int) -> str:
     monitor.land_samples(_stream(spark, data_dir, max_files), f"{base}/landed", f"{base}/checkpoint",
                          read_source(spark, "equipment", data_dir), DRAIN).awaitTermination()
