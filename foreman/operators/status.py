@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foreman.functions.columns import cut, seconds_between
@@ -31,8 +31,16 @@ LEVELS = ["level1", "level2", "level3", "level4"]
 STATUS = ["time_category", *LEVELS]
 SAMPLE_COLUMNS = [f.name for f in STATUS_SAMPLES.fields]
 ORDER = ["observed_at", "sample_id"]
-# Default slice of observation time for ordered scans (see operators.ordered).
-SLICE_SECONDS = 3600
+# Default slice of observation time for ordered scans (see operators.ordered): a day of one machine.
+SLICE_SECONDS = 86_400
+# Sample ids in a slice of landing order.  All machines share them, so with thousands of machines
+# a narrow slice holds hardly more than one sample of each.
+LANDING_SLICE = 5_000_000
+
+
+def landing_slice(width: int = LANDING_SLICE) -> F.Column:
+    """Slice number of a sample in landing order."""
+    return F.floor(F.col("sample_id") / F.lit(width)).cast("long")
 
 
 def known_machines(equipment: DataFrame) -> DataFrame:
@@ -106,6 +114,12 @@ def status_changes_strict(samples: DataFrame, slice_seconds: int = SLICE_SECONDS
     return d.where(~_same_as_previous()).select(*SAMPLE_COLUMNS)
 
 
+def first_of_repeats(inside: WindowSpec) -> F.Column:
+    """Whether a sample's status differs from the one before it in the window; true for the first."""
+    status = F.struct(*STATUS)
+    return ~F.lag(status).over(inside).eqNullSafe(status)
+
+
 _PART = ["equipment_id", "__run", "__slice"]
 
 
@@ -189,12 +203,14 @@ def _mark_runs(samples: DataFrame, slice_seconds: int, keys: Sequence[str]) -> D
     (machine, slice) windows give the previous sample, the latest run start
     and the slice's first and last rows; the first row of every slice then
     carries the slice across slices through a small window over slices.
+    Repeats inside a slice, most of all samples, are dropped before the rest.
     Adds ``__run``, the ``sample_id`` that starts the sample's run of equal
     categories.
     """
     inside = Window.partitionBy(*keys, "__slice").orderBy(*ORDER)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = samples.withColumn("__slice", time_slice("observed_at", slice_seconds))
+    d = checkpointed(d.withColumn("__first", first_of_repeats(inside)).where("__first").drop("__first"))
     d = d.select("*", *[F.lag(c).over(inside).alias(f"__lag_{c}") for c in STATUS],
                  F.row_number().over(inside).alias("__rn"))
     start_inside = (F.col("__lag_time_category").isNotNull()
@@ -324,7 +340,7 @@ def period_table(periods: DataFrame, equipment: DataFrame, primary_resources: Da
         F.lit(0).alias("Consumed"))
 
 
-def late_samples(samples: DataFrame, slice_width: int = 50_000) -> DataFrame:
+def late_samples(samples: DataFrame, slice_width: int = LANDING_SLICE) -> DataFrame:
     """Samples observed before some earlier-landed sample of the same machine.
 
     Adds ``LagSeconds``: how far the sample's ``observed_at`` lies behind the
@@ -332,7 +348,6 @@ def late_samples(samples: DataFrame, slice_width: int = 50_000) -> DataFrame:
     ``sample_id``.  The scan runs in landing (``sample_id``) order, sliced
     into ranges of ``slice_width`` ids.
     """
-    slice_ = F.floor(F.col("sample_id") / F.lit(slice_width)).cast("long")
-    d = carry(samples, ["equipment_id"], ["sample_id"], F.col("observed_at"), slice_, "__seen", how="max")
+    d = carry(samples, ["equipment_id"], ["sample_id"], F.col("observed_at"), landing_slice(slice_width), "__seen", how="max")
     return (d.where(F.col("__seen") > F.col("observed_at"))
             .withColumn("LagSeconds", seconds_between("observed_at", "__seen")).drop("__seen"))

@@ -77,7 +77,8 @@ def repair_streamed_history(spark: SparkSession, data_dir: str, base: str | None
     base = base or run_dir(spark, "history_repair")
     if tracked is None:
         tracked = status_monitor_stream(spark, data_dir, f"{base}/monitor")
-    late = status.late_samples(jobs.valid_samples(spark, data_dir))
+    # A copy is late only if its sample is, so copies need not be removed.
+    late = status.late_samples(jobs.known_samples(spark, data_dir))
     write_table(repair.corrected_history(tracked, jobs.status_history_backfill(spark, data_dir), late), f"{base}/corrected")
     return repair.changed_hours(tracked, spark.read.parquet(f"{base}/corrected"), jobs.AS_OF)
 
