@@ -12,18 +12,17 @@ is unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreman.operators.ordered import carry, time_slice
-from foreman.operators.status import (ORDER, SAMPLE_COLUMNS, SLICE_SECONDS, known_machines, period_table, status_changes)
+from foreman.operators.status import (LANDING_SLICE, ORDER, SAMPLE_COLUMNS, SLICE_SECONDS, first_of_repeats, known_machines,
+                                      landing_slice, period_table, status_changes)
 from foreman.session import checkpointed
 from foreman.sources.schemas import STATUS_SAMPLES
 
 # The period log starts a new age after so many micro-batches: a day of one every 30 seconds.
 AGE_BATCHES = 2_880
-# Samples of one machine that are put in landing order at once.
-LANDING_SLICE = 50_000
 
 
 def accepted_samples(stream: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -31,6 +30,32 @@ def accepted_samples(stream: DataFrame, equipment: DataFrame) -> DataFrame:
     return stream.join(known_machines(equipment), "equipment_id", "left_semi")
 
 
+def accepted_statuses(samples: DataFrame, newest: DataFrame, width: int = LANDING_SLICE) -> DataFrame:
+    """The samples that are not late, without most of those that repeat the status before them.
+
+    newest: per machine, the newest position accepted so far.  Each machine's
+    newest sample stays.  A first, narrow pass finds up to when the machine was
+    observed before each slice of landing order.  That time heads the slice as a
+    row without ``sample_id``, so whole samples are sent and sorted only once.
+    """
+    part = ["equipment_id", "__landing"]
+    samples = samples.withColumn("__landing", landing_slice(width))
+    across = Window.partitionBy("equipment_id").orderBy("__landing").rowsBetween(Window.unboundedPreceding, -1)
+    heads = (samples.groupBy(*part).agg(F.max("observed_at").alias("seen"))
+             .withColumn("before", F.max("seen").over(across)).join(newest, "equipment_id", "left")
+             .select(*part, F.greatest("before", "newest.observed_at").alias("observed_at"), "newest")
+             .where("observed_at IS NOT NULL"))
+    # Along sample_id, a sample observed at the same time as an earlier one is after it.
+    inside = Window.partitionBy(*part).orderBy("sample_id")
+    passed = inside.rowsBetween(Window.unboundedPreceding, -1)
+    accepted = (samples.unionByName(heads, allowMissingColumns=True).repartition(*part)
+                .select("*", F.max("observed_at").over(passed).alias("__earlier"), F.first("newest").over(passed).alias("__newest"))
+                .where("sample_id IS NOT NULL AND (__earlier IS NULL OR observed_at >= __earlier)")
+                .where(F.col("__newest").isNull() | (F.struct(*ORDER) > F.col("__newest"))))
+    return (accepted.withColumn("__first", first_of_repeats(inside)).withColumn("__next", F.lead("sample_id").over(inside))
+            .where("__first OR __next IS NULL").select(*SAMPLE_COLUMNS))
+
+
 def track_status(samples: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The status periods that new samples open and close, and the state after them.
 
@@ -41,21 +66,17 @@ def track_status(samples: DataFrame, state: DataFrame | None) -> tuple[DataFrame
     The first result has the columns of a sample and ``ToDate``, NULL while open.
     """
     position = F.struct(*ORDER)
-    samples = samples.select(*SAMPLE_COLUMNS).dropDuplicates(["sample_id"])
+    samples = samples.select(*SAMPLE_COLUMNS)
     if state is None:
         state = samples.sparkSession.createDataFrame([], STATUS_SAMPLES).withColumn("newest", position)
-    landing = F.floor(F.col("sample_id") / LANDING_SLICE).cast("long")
-    ahead = carry(samples, ["equipment_id"], ["sample_id"], position, landing, "earlier", how="max").join(
-        state.select("equipment_id", "newest"), "equipment_id", "left")
-    passed = F.greatest("earlier", "newest")
-    accepted = checkpointed(ahead.where(passed.isNull() | (position > passed)).select(*SAMPLE_COLUMNS))
+    kept = checkpointed(accepted_statuses(samples, state.select("equipment_id", "newest")))
     # A machine's open status comes before all of its new samples.
-    changes = checkpointed(status_changes(state.select(*SAMPLE_COLUMNS).unionByName(accepted)))
+    changes = checkpointed(status_changes(state.select(*SAMPLE_COLUMNS).unionByName(kept)))
     periods = carry(changes, ["equipment_id"], ORDER, F.col("observed_at"), time_slice("observed_at", SLICE_SECONDS),
                     "ToDate", reverse=True)
     known = state.select("sample_id", F.lit(True).alias("__known"))
     events = periods.join(known, "sample_id", "left").where("__known IS NULL OR ToDate IS NOT NULL").drop("__known")
-    newest = (accepted.select("equipment_id", position.alias("newest")).unionByName(state.select("equipment_id", "newest"))
+    newest = (kept.select("equipment_id", position.alias("newest")).unionByName(state.select("equipment_id", "newest"))
               .groupBy("equipment_id").agg(F.max("newest").alias("newest")))
     rest = [c for c in SAMPLE_COLUMNS if c not in ("equipment_id", *ORDER)]
     opened = changes.groupBy("equipment_id").agg(F.max(F.struct(*ORDER, *rest)).alias("open"))
