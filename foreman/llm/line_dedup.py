@@ -2,23 +2,25 @@
 
 A line that occurs more than once is kept once; a short line may occur a few
 times before that.  Lines up to MAX_EDITS characters apart are found with a
-segment-partition join of all distinct lines: a line is cut into MAX_EDITS + 1
-segments, and as every edit spoils one segment at most, any variant still holds
-one of them, shifted by no more than the edits around it.  Every line has keys
-for its segments and for its substrings at the possible places of a shorter
-line's segments; lines with a common key form a cell and are compared.
+segment-partition join of all distinct lines: of MAX_EDITS + 1 segments of a
+line, any variant holds one unchanged, as every edit spoils one at most.  The
+first segment is measured from the line's start, the last from its end, and the
+middle one moves by one character at most when both others are spoilt.  Lines
+with a common segment form a cell.  The lines of a small cell are compared.
+
+Thousands of lines may share a segment, as variants of one template or as unlike
+lines with a common start.  The lines of a large cell are compared with one of
+them, its centre.  Where one of two variants departs from the centre earlier than
+the other, they differ right there, and an edit that brings the earlier one
+nearer to the centre brings it nearer to the other too; the same holds from the
+end.  So each line is edited towards the centre, once and twice, and variants
+meet in equal texts, without a comparison.  Only lines that depart from the
+centre at the same places are left to compare.
 
 Lines that are linked over any number of steps form a group, of which one line
-stays.  Thousands of lines may share a segment, as variants of one template or
-as unlike lines with a common start.  A large cell is compared in small parts
-and with one of its lines.  Where groups remain that may still be linked, the
-lines get narrower cells: cut into PIECES pieces, two variants agree in all but
-MAX_EDITS of them, so lines meet only if they do.  What is still a large cell
-then is split around its centre, the line with the most frequent texts in both
-pieces left out.  A line that differs from the centre in one piece and a line
-that differs in the other are variants only if both are variants of the centre,
-so lines meet only if they differ from it in the same piece.  Of these, the
-lines outside the largest group meet all others.
+stays.  Where many lines of several groups depart from their centre at the same
+places, they get narrower cells: cut into PIECES pieces, two variants agree in
+all but MAX_EDITS of them, so lines meet only if they do.
 """
 
 from __future__ import annotations
@@ -33,58 +35,51 @@ from foreman.session import checkpointed
 MAX_REPEATS = 6
 MAX_EDITS = 2
 MIN_CHARS = 24
-# Lines of a cell that are compared pair by pair.
+# Lines of a cell that are compared pair by pair; larger cells get a centre.
 PART_LINES = 16
 PIECES = 8
 # Bits of the table that tells which lines cannot be wanted; with many more lines it lets most pass.
 FILTER_BITS = 1 << 24
 
 
-def _segment(length: Column, k: int | Column) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``k`` of a line; the last segments are the longer ones."""
-    count = MAX_EDITS + 1
-    base = F.floor(length / count).cast("int")
-    shorter = count - length % count
-    return k * base + F.greatest(F.lit(0), k - shorter), base + F.when(F.lit(k) >= shorter, 1).otherwise(0)
+def _measure(length: Column) -> Column:
+    """``length`` rounded down, by a fifth at most from 16 on, so that lines of similar length have equal segments."""
+    step = F.greatest(F.lit(4), F.pow(F.lit(2), F.length(F.bin(length)) - 3).cast("int"))
+    return length - length % step
 
 
-def _key(line: Column, start: Column, size: Column, k: int | Column, length: Column) -> Column:
-    return F.xxhash64(F.substring(line, start + 1, size), F.lit(k), length)
+def _keys(line: Column, measure: Column, shifts: range) -> Column:
+    """Hashes of the first, last and middle segment of a line, the middle one at each of the ``shifts``."""
+    size = F.floor(measure / (MAX_EDITS + 1)).cast("int")
+    middle = [F.xxhash64(F.substring(line, size + 2 + shift, measure - 2 * size - 2), F.lit(1), measure) for shift in shifts]
+    return F.array(F.xxhash64(F.substring(line, F.lit(1), size), F.lit(0), measure),
+                   F.xxhash64(F.substring(line, F.length(line) - size + 1, size), F.lit(2), measure), *middle)
 
 
 def segment_keys(line: Column) -> Column:
-    """One key per segment, made of its text, its number and the line's length."""
-    length = F.length(line)
-    return F.array(*[_key(line, *_segment(length, k), k, length) for k in range(MAX_EDITS + 1)])
+    """One key per segment, made of its text, its number and the line's rounded length."""
+    return _keys(line, _measure(F.length(line)), range(1))
 
 
 def probe_keys(line: Column, least: int = -MAX_EDITS) -> Column:
     """The keys under which a line of at most MAX_EDITS edits difference may be indexed.
 
-    ``least`` is by how many characters the line is longer than the others at least.
+    ``least`` is by how many characters the line is longer than the others at
+    least.  From 0 on, the middle segment is only looked for further right: of
+    two equally long lines, one finds the other there.
     """
-    # At most k edits lie before the segment's place, at most MAX_EDITS - k after it.
-    places = [F.struct(F.lit(longer).alias("longer"), F.lit(k).alias("k"), F.lit(shift).alias("shift"))
-              for longer in range(least, MAX_EDITS + 1) for k in range(MAX_EDITS + 1)
-              for shift in range(max(-k, longer - (MAX_EDITS - k)), min(k, longer + (MAX_EDITS - k)) + 1)]
-
-    def key(own_length: Column, place: Column) -> Column:
-        length = own_length - place["longer"]
-        start, size = _segment(length, place["k"])
-        start = start + place["shift"]
-        inside = (start >= 0) & (start + size <= own_length)
-        return F.when(inside, _key(line, start, size, place["k"], length))
-
-    # A loop over the places, as one expression for each makes code too long to be compiled.
-    keys = F.transform(F.array(F.length(line)), lambda n: F.transform(F.array(*places), lambda place: key(n, place)))
-    return F.array_compact(F.flatten(keys))
+    shifts = range(-1 if least < 0 else 0, 2)
+    own = _measure(F.length(line))
+    keys = [_keys(line, own, shifts)]
+    # Rounded lengths are at least four apart, so the lengths in between add none.
+    for longer in {least, MAX_EDITS} - {0}:
+        other = _measure(F.greatest(F.length(line) - longer, F.lit(0)))
+        keys.append(F.when(other != own, _keys(line, other, shifts)).otherwise(F.array().cast("array<bigint>")))
+    return F.concat(*keys)
 
 
 def narrow_keys(line: Column) -> Column:
-    """``cell, one, other, i, j, own``: keys of a line without MAX_EDITS = 2 of its pieces; any two variants share a cell.
-
-    ``one`` and ``other`` are hashes of the left out pieces ``i`` and ``j``.  In one of the
-    cells that two variants share, at least one of them has its ``own`` places.
+    """``cell``: keys of a line without MAX_EDITS = 2 of its pieces; any two variants share one.
 
     The line is taken to be 0 to 2 characters longer than its partner.  Text
     between the two edited pieces may be shifted, within the edits that this leaves.
@@ -100,18 +95,45 @@ def narrow_keys(line: Column) -> Column:
         kept = [F.substring(line, F.lit(1), start(place["i"])),
                 F.substring(line, middle + place["shift"] + 1, start(place["j"]) - middle),
                 F.substring(line, last + place["longer"] + 1, length - last)]
-        left_out = [F.substring(line, start(place["i"]) + 1, middle + place["shift"] - start(place["i"])),
-                    F.substring(line, start(place["j"]) + place["shift"] + 1,
-                                last + place["longer"] - start(place["j"]) - place["shift"])]
-        return F.when(middle + place["shift"] >= 0, F.struct(
-            F.xxhash64(*kept, place["i"], place["j"], length).alias("cell"), F.xxhash64(left_out[0]).alias("one"),
-            F.xxhash64(left_out[1]).alias("other"), place["i"].alias("i"), place["j"].alias("j"),
-            ((place["longer"] == 0) & (place["shift"] == 0)).alias("own")))
+        return F.when(middle + place["shift"] >= 0,
+                      F.struct(F.xxhash64(*kept, place["i"], place["j"], length).alias("cell")))
 
+    # A loop over the places, as one expression for each makes code too long to be compiled.
     keys = F.transform(F.array(F.length(line)), lambda n: F.transform(F.array(*places), lambda place: key(n, place)))
     return F.array_distinct(F.array_compact(F.flatten(keys)))
 
 
+def _common_start(text: Column, other: Column) -> Column:
+    """How many characters two texts have in common from their start on."""
+    def common(pair: Column) -> Column:
+        def longer(n: Column, step: Column) -> Column:
+            # No text has more characters than bytes.
+            same = ((n + step <= F.octet_length(pair["text"]))
+                    & (F.substring(pair["text"], F.lit(1), n + step) == F.substring(pair["other"], F.lit(1), n + step)))
+            return F.when(same, n + step).otherwise(n)
+
+        return F.aggregate(F.array(*[F.lit(1 << k) for k in range(29, -1, -1)]), F.lit(0), longer)
+
+    # In a struct, both texts are computed once and not at each step.
+    return F.transform(F.array(F.struct(text.alias("text"), other.alias("other"))), common)[0]
+
+
+def _nearer_from_start(text: Column, centre: Column) -> Column:
+    """``text`` after each edit of the first character that departs from the centre: replaced, put in or left out."""
+    def edited(n: Column) -> Column:
+        start, wanted = F.substring(text, F.lit(1), n), F.substring(centre, n + 1, F.lit(1))
+        rest, after = (F.substring(text, n + k, F.length(text)) for k in (1, 2))
+        return F.array(F.concat(start, wanted, after), F.concat(start, wanted, rest), F.concat(start, after))
+
+    return F.flatten(F.transform(F.array(_common_start(text, centre)), edited))
+
+
+def nearer_texts(text: Column, centre: Column) -> Column:
+    """The texts one edit from ``text`` that agree with the centre further, seen from the start or from the end."""
+    from_end = F.transform(_nearer_from_start(F.reverse(text), F.reverse(centre)), F.reverse)
+    return F.array_distinct(F.concat(_nearer_from_start(text, centre), from_end))
+
+
 def within_edits(left: Column, right: Column) -> Column:
     """Whether two strings are at most MAX_EDITS edits apart."""
     return F.levenshtein(left, right, MAX_EDITS) >= 0
@@ -126,7 +148,6 @@ def _split_lines(documents: DataFrame) -> DataFrame:
 def distinct_lines(split: DataFrame) -> DataFrame:
     """``line_hash, long, keys, n``: each line that is not blank, the keys of a long one, and how often it occurs."""
     long = F.length("line") >= MIN_CHARS
-    # The keys of lines of equal length include the segments' own.
     keyed = split.where(F.length(F.trim("line")) > 0).select(
         "line_hash", long.alias("long"), F.when(long, probe_keys(F.col("line"), least=0)).alias("keys"))
     return keyed.groupBy("line_hash", "long", "keys").agg(F.count("*").alias("n"))
@@ -141,20 +162,36 @@ def _possibly_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFram
             .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
 
 
+def places(text: Column, centre: Column) -> Column:
+    """``cell, keys``: where a text departs from the centre, and segment keys of what it has there.
+
+    Of the starts and ends that all texts of the cell share, the keys leave out the longer one.
+    """
+    def place(ends: Column) -> Column:
+        start, end = ends["start"], ends["end"]
+        own = F.when(start >= end, F.substring(text, start + 1, F.length(text))).otherwise(
+            F.substring(text, F.lit(1), F.length(text) - end))
+        return F.struct(F.xxhash64(centre, start, end).alias("cell"), probe_keys(own, least=0).alias("keys"))
+
+    ends = F.struct(_common_start(text, centre).alias("start"),
+                    _common_start(F.reverse(text), F.reverse(centre)).alias("end"))
+    return F.transform(F.array(ends), place)[0]
+
+
 def _cells(pieces: DataFrame) -> DataFrame:
-    """The rows ``cell, line_hash, ...`` whose cell holds several lines, with the cell's first line and number of parts."""
+    """The rows ``cell, line_hash, ...`` whose cell holds several lines, and whether these are too ``many`` to be compared."""
     sizes = checkpointed(pieces.groupBy("cell").agg(F.min("line_hash").alias("first"), F.max("line_hash").alias("last"),
-                                                    F.ceil(F.count("*") / PART_LINES).alias("parts"))
-                         .where("first < last").drop("last"))
+                                                    (F.count("*") > PART_LINES).alias("many"))
+                         .where("first < last").select("cell", "many"))
     return checkpointed(_possibly_among(pieces, "cell", sizes).join(sizes, "cell"))
 
 
 def _pairs(cells: DataFrame) -> DataFrame:
-    """``a, b``: the lines of each part of a cell with each other, and all of its lines with its first."""
-    part = F.pmod(F.xxhash64("line_hash", "cell"), F.col("parts")).alias("part")
-    one, other = (cells.select("cell", part, F.col("line_hash").alias(name)) for name in "ab")
-    return (one.join(other, ["cell", "part"]).where("a < b").select("a", "b")
-            .unionByName(cells.where("parts > 1").select(F.col("first").alias("a"), F.col("line_hash").alias("b"))))
+    """``a, b``: the lines of each cell with each other."""
+    # Several edited texts of a line may be in one cell.
+    members = cells.select("cell", "line_hash").distinct()
+    one, other = (members.select("cell", F.col("line_hash").alias(name)) for name in "ab")
+    return one.join(other, "cell").where("a < b").select("a", "b")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -163,71 +200,86 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     right = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("right"))
     # The comparison takes long for so few bytes: without a fixed number, few tasks would do it.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpointed(
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b")
-        .repartition(tasks, "a").distinct().join(left, "a").join(right, "b").where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
+    return checkpointed(pairs.repartition(tasks, "a").distinct().join(left, "a").join(right, "b")
+                        .where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
+
+
+def _with_centres(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """``line_hash, line, centre, middle``: the lines of large cells with the hash and text of their cells' centres."""
+    # Cells that overlap get the same centre if it is the line that most lines share cells with.
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
+    sized = cells.join(sizes, "cell")
+    reach = sized.groupBy("line_hash").agg(F.sum("size").alias("reach"))
+    centres = (cells.join(reach, "line_hash").groupBy("cell")
+               .agg(F.max_by("line_hash", F.struct("reach", "line_hash")).alias("centre")))
+    middles = texts.select(F.col("line_hash").alias("centre"), F.col("line").alias("middle"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cells.join(centres, "cell").select("line_hash", "centre").distinct()
+            .join(texts, "line_hash").join(middles, "centre").repartition(tasks, "line_hash"))
+
+
+def _around_centres(cells: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` between lines of large cells, and cells of the lines that are left to compare.
+
+    ``b`` is the hash of a text one edit from each of its lines, or of a line.
+    """
+    line, middle = F.col("line"), F.col("middle")
+    edited = checkpointed(
+        _with_centres(cells, texts).withColumn("once", nearer_texts(line, middle))
+        .select("line_hash", F.transform("once", lambda text: F.xxhash64(text)).alias("once"),
+                F.array_distinct(F.flatten(F.transform("once", lambda text: F.transform(
+                    nearer_texts(text, middle), lambda twice: F.xxhash64(twice))))).alias("twice"),
+                F.array_distinct(F.transform(F.concat(F.array(line), "once"), lambda text: places(text, middle))).alias("places")))
+    once = edited.select(F.col("line_hash").alias("a"), F.explode("once").alias("b"))
+    twice = edited.select(F.col("line_hash").alias("a"), F.explode("twice").alias("b"))
+    known = texts.select(F.col("line_hash").alias("b"))
+    met = once.groupBy("b").agg(F.min("a").alias("first"), F.max("a").alias("last")).where("first < last").select("b")
+    links = (once.join(known.unionByName(met), "b", "left_semi")
+             .unionByName(twice.join(known, "b", "left_semi")).select("a", "b"))
+    return links, _cells(edited.select("line_hash", F.inline("places")))
+
+
+def _variants(cells: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between the lines of cells, and the cells whose lines are still too many to be compared."""
+    links, left = _around_centres(cells.where("many"), texts)
+    # Lines that are unlike where they depart from the centre share no segment there.
+    parts = _cells(left.where("many").select("line_hash", F.explode("keys").alias("key"), "cell")
+                   .select("line_hash", F.xxhash64("cell", "key").alias("cell")).distinct())
+    pairs = _pairs(cells.where("NOT many")).unionByName(_pairs(left.where("NOT many"))).unionByName(_pairs(parts.where("NOT many")))
+    return checkpointed(links.unionByName(_linked(pairs, texts))), parts.where("many")
 
 
 def _unlinked(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of the large cells whose lines are not all in one ``group`` yet."""
-    grouped = (cells.where("parts > 1").drop("first", "parts")
-               .join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
-               .withColumn("group", F.coalesce("component", "line_hash")).drop("component"))
+    """``cell, line_hash, group``: the cells whose lines are not all in one group yet."""
+    grouped = (cells.select("cell", "line_hash").join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
+               .select("cell", "line_hash", F.coalesce("component", "line_hash").alias("group")))
     several = grouped.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     return checkpointed(grouped.join(several.select("cell"), "cell"))
 
 
-def _around_centres(cells: DataFrame) -> DataFrame:
-    """``a, b``: the pairs of lines in narrow cells that may link groups, as the module's text says."""
-    def most_frequent(piece: str) -> DataFrame:
-        return (cells.groupBy("cell", piece).agg(F.count("*").alias("n"))
-                .groupBy("cell").agg(F.max_by(piece, F.struct("n", piece)).alias(f"usual_{piece}")))
-
-    usual = most_frequent("one").join(most_frequent("other"), "cell")
-    differs = [F.col(piece) != F.col(f"usual_{piece}") for piece in ("one", "other")]
-    centre = F.min(F.when(~differs[0] & ~differs[1], F.col("line_hash"))).alias("centre")
-    placed = cells.join(usual, "cell")
-    placed = checkpointed(placed.join(placed.groupBy("cell").agg(centre), "cell"))
-    # Without a centre, all lines of the cell stay together.
-    alone = F.col("centre").isNull()
-    free = alone | (differs[0] & differs[1])
-    # Lines that differ in one piece only share a cell for each other piece; one of these will do.
-    sides = F.array(
-        F.when(alone | differs[0], F.struct(F.xxhash64("cell", F.lit(0)).alias("side"), (F.col("j") == PIECES - 1).alias("chosen"))),
-        F.when(~alone & differs[1], F.struct(F.xxhash64("cell", F.lit(1)).alias("side"), (F.col("i") == 0).alias("chosen"))))
-    side = placed.select(F.inline(F.array_compact(sides)), "line_hash", "group", "own", free.alias("free"))
-    largest = (side.groupBy("side", "group").agg(F.count("*").alias("n")).groupBy("side")
-               .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
-               .where("groups > 1").drop("groups"))
-    side = checkpointed(side.join(largest, "side"))
-    outside = side.where("group <> largest").select("side", F.col("line_hash").alias("a"), F.col("group").alias("group_a"),
-                                                    F.col("own").alias("own_a"), (F.col("free") | F.col("chosen")).alias("meets_all"))
-    others = side.withColumnRenamed("line_hash", "b")
-    met = (outside.where("meets_all").join(others, "side")
-           .unionByName(outside.where("NOT meets_all").join(others.where("free"), "side"))
-           .where("group_a <> group AND (own OR own_a)"))
-    return met.select("a", "b").unionByName(
-        placed.where("centre IS NOT NULL").select(F.col("centre").alias("a"), F.col("line_hash").alias("b")))
-
-
 def line_groups(split: DataFrame, lines: DataFrame) -> DataFrame:
     """``line_hash, group``: the lines that have variants; those linked over any number of steps share a group."""
     cells = _cells(lines.where("long").select("line_hash", F.explode(F.array_distinct("keys")).alias("cell")))
     members = cells.select("line_hash").distinct()
     texts = checkpointed(_possibly_among(split, "line_hash", members).groupBy("line_hash").agg(F.min("line").alias("line"))
                          .join(members, "line_hash"))
-    links = _linked(_pairs(cells), texts)
+    links, crowded = _variants(cells, texts)
     groups = connected_components(links, "a", "b")
-    unlinked = _unlinked(cells, groups)
+    unlinked = _unlinked(crowded, groups)
     if not unlinked.isEmpty():
         concerned = texts.join(unlinked.select("line_hash").distinct(), "line_hash")
-        cells = _cells(checkpointed(concerned.select("line_hash", F.inline(narrow_keys(F.col("line"))))))
-        links = links.unionByName(_linked(_pairs(cells), texts))
+        narrow = _cells(checkpointed(concerned.select("line_hash", F.inline(narrow_keys(F.col("line"))))))
+        more, crowded = _variants(narrow, texts)
+        links = links.unionByName(more)
         groups = connected_components(links, "a", "b")
-        unlinked = _unlinked(cells, groups)
+        unlinked = _unlinked(crowded, groups)
         if not unlinked.isEmpty():
-            groups = connected_components(links.unionByName(_linked(_around_centres(unlinked), texts)), "a", "b")
-    return groups.select(F.col("node").alias("line_hash"), F.col("component").alias("group"))
+            one, other = (unlinked.select("cell", F.col("line_hash").alias(n), F.col("group").alias(f"group_{n}")) for n in "ab")
+            pairs = one.join(other, "cell").where("a < b AND group_a <> group_b").select("a", "b")
+            groups = connected_components(links.unionByName(_linked(pairs, texts)), "a", "b")
+    # Texts that only link lines are no lines themselves.
+    return (groups.select(F.col("node").alias("line_hash"), F.col("component").alias("group"))
+            .join(members, "line_hash", "left_semi"))
 
 
 def repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:

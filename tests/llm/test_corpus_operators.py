@@ -275,6 +275,19 @@ def test_one_line_of_each_group_of_variants_stays(spark, monkeypatch, part_lines
     assert {r.doc_id for r in rows if r.text} == set(group)
 
 
+def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up near copies of one line, each with another word in one place; two are variants of each other."""
+    compared, linked = [], line_dedup._linked
+    monkeypatch.setattr(line_dedup, "_linked", lambda pairs, texts: compared.append(pairs.distinct().count()) or linked(pairs, texts))
+    draw = random.Random(5)
+    words = ["".join(draw.choices("aeinst", k=5)) for _ in range(50)]
+    lines = [" ".join(words[:k % 50] + ["".join(draw.choices("bcdfgklm", k=9))] + words[k % 50 + 1:]) for k in range(400)]
+    lines.append(lines[7][:-1] + "x")
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows if not r.text} == {400}
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_quality_of_unseen_labels(spark, documents):
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet"))
     half = labels.where("doc_id % 2 = 0")
