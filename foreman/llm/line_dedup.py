@@ -9,18 +9,20 @@ middle one moves by one character at most when both others are spoilt.  Lines
 with a common segment form a cell.  The lines of a small cell are compared.
 
 Thousands of lines may share a segment, as variants of one template or as unlike
-lines with a common start.  The lines of a large cell are compared with one of
-them, its centre.  Where one of two variants departs from the centre earlier than
+lines with a common start.  The lines of large cells get narrower cells: cut into
+PIECES pieces, two variants agree in all but MAX_EDITS of them, so lines meet only
+if they do.  Where these are still large, their lines are compared with one of
+them, the centre.  Where one of two variants departs from the centre earlier than
 the other, they differ right there, and an edit that brings the earlier one
 nearer to the centre brings it nearer to the other too; the same holds from the
 end.  So each line is edited towards the centre, once and twice, and variants
-meet in equal texts, without a comparison.  Only lines that depart from the
-centre at the same places are left to compare.
+meet in equal texts, without a comparison.  Variants that depart from the centre
+at the same places either differ in both places, and are equal without them, or
+have the same character in one.  Lines of the latter kind form the next cells,
+which agree in at least one character more, and get a centre of their own.
 
 Lines that are linked over any number of steps form a group, of which one line
-stays.  Where many lines of several groups depart from their centre at the same
-places, they get narrower cells: cut into PIECES pieces, two variants agree in
-all but MAX_EDITS of them, so lines meet only if they do.
+stays.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from foreman.session import checkpointed
 MAX_REPEATS = 6
 MAX_EDITS = 2
 MIN_CHARS = 24
-# Lines of a cell that are compared pair by pair; larger cells get a centre.
+# Lines of a cell that are compared pair by pair; larger cells are split.
 PART_LINES = 16
 PIECES = 8
 # Bits of the table that tells which lines cannot be wanted; with many more lines it lets most pass.
@@ -95,12 +97,12 @@ def narrow_keys(line: Column) -> Column:
         kept = [F.substring(line, F.lit(1), start(place["i"])),
                 F.substring(line, middle + place["shift"] + 1, start(place["j"]) - middle),
                 F.substring(line, last + place["longer"] + 1, length - last)]
-        return F.when(middle + place["shift"] >= 0,
-                      F.struct(F.xxhash64(*kept, place["i"], place["j"], length).alias("cell")))
+        return F.when(middle + place["shift"] >= 0, F.xxhash64(*kept, place["i"], place["j"], length))
 
     # A loop over the places, as one expression for each makes code too long to be compiled.
     keys = F.transform(F.array(F.length(line)), lambda n: F.transform(F.array(*places), lambda place: key(n, place)))
-    return F.array_distinct(F.array_compact(F.flatten(keys)))
+    # Numbers are told apart much faster than structs.
+    return F.transform(F.array_distinct(F.array_compact(F.flatten(keys))), lambda key: F.struct(key.alias("cell")))
 
 
 def _common_start(text: Column, other: Column) -> Column:
@@ -162,16 +164,20 @@ def _possibly_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFram
             .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
 
 
-def places(text: Column, centre: Column) -> Column:
-    """``cell, keys``: where a text departs from the centre, and segment keys of what it has there.
+def _places(text: Column, centre: Column, edits: Column) -> Column:
+    """``cells, rest``: where a text departs from the centre, with the character it has there, and the text without these places.
 
-    Of the starts and ends that all texts of the cell share, the keys leave out the longer one.
+    Lines with equal ``rest`` differ in these two places at most.  It is NULL where it
+    says nothing: an edited text has one edit left only.
     """
     def place(ends: Column) -> Column:
-        start, end = ends["start"], ends["end"]
-        own = F.when(start >= end, F.substring(text, start + 1, F.length(text))).otherwise(
-            F.substring(text, F.lit(1), F.length(text) - end))
-        return F.struct(F.xxhash64(centre, start, end).alias("cell"), probe_keys(own, least=0).alias("keys"))
+        first, last = ends["start"] + 1, F.length(text) - ends["end"]
+        rest = F.xxhash64(F.substring(text, F.lit(1), first - 1), F.substring(text, first + 1, last - first - 1),
+                          F.substring(text, last + 1, F.length(text)), first, last)
+        return F.struct(
+            F.array(F.xxhash64(centre, F.lit("start"), first, ends["end"], F.substring(text, first, F.lit(1))),
+                    F.xxhash64(centre, first, ends["end"], F.when(last > 0, F.substring(text, last, F.lit(1))))).alias("cells"),
+            F.when((first == last) | ((first < last) & (edits == 0)), rest).alias("rest"))
 
     ends = F.struct(_common_start(text, centre).alias("start"),
                     _common_start(F.reverse(text), F.reverse(centre)).alias("end"))
@@ -179,10 +185,15 @@ def places(text: Column, centre: Column) -> Column:
 
 
 def _cells(pieces: DataFrame) -> DataFrame:
-    """The rows ``cell, line_hash, ...`` whose cell holds several lines, and whether these are too ``many`` to be compared."""
-    sizes = checkpointed(pieces.groupBy("cell").agg(F.min("line_hash").alias("first"), F.max("line_hash").alias("last"),
-                                                    (F.count("*") > PART_LINES).alias("many"))
-                         .where("first < last").select("cell", "many"))
+    """The rows ``cell, line_hash, ...`` whose cell holds several lines, and whether these are too ``many`` to be compared.
+
+    Of cells with the same rows, one stays.
+    """
+    row = [c for c in pieces.columns if c != "cell"]
+    sizes = (pieces.groupBy("cell").agg(F.min("line_hash").alias("first"), F.max("line_hash").alias("last"), F.count("*").alias("n"),
+                                        F.bit_xor(F.xxhash64(*row)).alias("rows"), F.bit_xor(F.xxhash64(F.lit(1), *row)).alias("check"))
+             .where("first < last").groupBy("first", "last", "n", "rows", "check").agg(F.min("cell").alias("cell")))
+    sizes = checkpointed(sizes.select("cell", (F.col("n") > PART_LINES).alias("many")))
     return checkpointed(_possibly_among(pieces, "cell", sizes).join(sizes, "cell"))
 
 
@@ -200,61 +211,55 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     right = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("right"))
     # The comparison takes long for so few bytes: without a fixed number, few tasks would do it.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpointed(pairs.repartition(tasks, "a").distinct().join(left, "a").join(right, "b")
-                        .where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
-
-
-def _with_centres(cells: DataFrame, texts: DataFrame) -> DataFrame:
-    """``line_hash, line, centre, middle``: the lines of large cells with the hash and text of their cells' centres."""
-    # Cells that overlap get the same centre if it is the line that most lines share cells with.
-    sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
-    sized = cells.join(sizes, "cell")
-    reach = sized.groupBy("line_hash").agg(F.sum("size").alias("reach"))
-    centres = (cells.join(reach, "line_hash").groupBy("cell")
-               .agg(F.max_by("line_hash", F.struct("reach", "line_hash")).alias("centre")))
-    middles = texts.select(F.col("line_hash").alias("centre"), F.col("line").alias("middle"))
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (cells.join(centres, "cell").select("line_hash", "centre").distinct()
-            .join(texts, "line_hash").join(middles, "centre").repartition(tasks, "line_hash"))
+    return (pairs.repartition(tasks, "a").distinct().join(left, "a").join(right, "b")
+            .where(within_edits(F.col("left"), F.col("right"))).select("a", "b"))
 
 
-def _around_centres(cells: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links ``a, b`` between lines of large cells, and cells of the lines that are left to compare.
+def _around_centres(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``line_hash, met, cost`` for the lines of large cells, and the next cells of those that this does not link.
 
-    ``b`` is the hash of a text one edit from each of its lines, or of a line.
+    ``cells`` has the columns ``cell, line_hash, text, edits``: lines, and texts one
+    edit from a line.  Lines with the same ``met`` are variants if their costs add
+    up to MAX_EDITS at most.
     """
-    line, middle = F.col("line"), F.col("middle")
+    text, middle, edits = F.col("text"), F.col("middle"), F.col("edits")
+    # Cells that overlap mostly get the same centre.
+    centres = cells.where("edits = 0").groupBy("cell").agg(F.min_by("text", "line_hash").alias("middle"))
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = cells.join(centres, "cell").select("line_hash", "text", "edits", "middle").repartition(tasks, "line_hash", "text").distinct()
+
+    def item(t: Column, cost: Column) -> Column:
+        return F.struct(t.alias("text"), cost.alias("edits"), _places(t, middle, cost).alias("places"))
+
     edited = checkpointed(
-        _with_centres(cells, texts).withColumn("once", nearer_texts(line, middle))
-        .select("line_hash", F.transform("once", lambda text: F.xxhash64(text)).alias("once"),
-                F.array_distinct(F.flatten(F.transform("once", lambda text: F.transform(
-                    nearer_texts(text, middle), lambda twice: F.xxhash64(twice))))).alias("twice"),
-                F.array_distinct(F.transform(F.concat(F.array(line), "once"), lambda text: places(text, middle))).alias("places")))
-    once = edited.select(F.col("line_hash").alias("a"), F.explode("once").alias("b"))
-    twice = edited.select(F.col("line_hash").alias("a"), F.explode("twice").alias("b"))
-    known = texts.select(F.col("line_hash").alias("b"))
-    met = once.groupBy("b").agg(F.min("a").alias("first"), F.max("a").alias("last")).where("first < last").select("b")
-    links = (once.join(known.unionByName(met), "b", "left_semi")
-             .unionByName(twice.join(known, "b", "left_semi")).select("a", "b"))
-    return links, _cells(edited.select("line_hash", F.inline("places")))
-
-
-def _variants(cells: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links between the lines of cells, and the cells whose lines are still too many to be compared."""
-    links, left = _around_centres(cells.where("many"), texts)
-    # Lines that are unlike where they depart from the centre share no segment there.
-    parts = _cells(left.where("many").select("line_hash", F.explode("keys").alias("key"), "cell")
-                   .select("line_hash", F.xxhash64("cell", "key").alias("cell")).distinct())
-    pairs = _pairs(cells.where("NOT many")).unionByName(_pairs(left.where("NOT many"))).unionByName(_pairs(parts.where("NOT many")))
-    return checkpointed(links.unionByName(_linked(pairs, texts))), parts.where("many")
-
-
-def _unlinked(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """``cell, line_hash, group``: the cells whose lines are not all in one group yet."""
-    grouped = (cells.select("cell", "line_hash").join(groups.withColumnRenamed("node", "line_hash"), "line_hash", "left")
-               .select("cell", "line_hash", F.coalesce("component", "line_hash").alias("group")))
-    several = grouped.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return checkpointed(grouped.join(several.select("cell"), "cell"))
+        rows.withColumn("once", nearer_texts(text, middle))
+        .withColumn("further", F.filter("once", lambda t: edits == 0))
+        .select("line_hash", "middle", "edits", F.transform("once", lambda t: F.xxhash64(t)).alias("once"),
+                F.array_distinct(F.flatten(F.transform("further", lambda t: F.transform(
+                    nearer_texts(t, middle), lambda twice: F.xxhash64(twice))))).alias("twice"),
+                F.concat(F.array(item(text, edits)), F.transform("further", lambda t: item(t, F.lit(1)))).alias("items")))
+
+    def meeting(met: Column, cost: Column) -> Column:
+        return F.struct(met.alias("met"), cost.cast("int").alias("cost"))
+
+    met = edited.select("line_hash", F.inline(F.concat(
+        F.transform("items", lambda i: meeting(F.xxhash64(i["text"]), i["edits"])),
+        F.transform("once", lambda t: meeting(t, edits + 1)), F.transform("twice", lambda t: meeting(t, F.lit(2))),
+        # Lines that meet here are one or two edits apart, an edited text and a line one.
+        F.transform("items", lambda i: meeting(i["places"]["rest"], 2 * i["edits"]))))).where("met IS NOT NULL").distinct()
+    left = (edited.select("line_hash", "middle", F.inline("items")).where("text <> middle")
+            .select("line_hash", "text", "edits", F.explode("places.cells").alias("cell")).distinct())
+    # Two edited texts have no edit left between them.
+    with_line = left.where("edits = 0").select("cell")
+    return met, _cells(_possibly_among(left, "cell", with_line))
+
+
+def _meetings(met: DataFrame) -> DataFrame:
+    """``a, b``: each line with the one that is nearest to where they meet."""
+    first = met.groupBy("met").agg(F.min(F.struct("cost", "line_hash")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (met.join(first.select("met", "first"), "met")
+            .where((F.col("cost") + F.col("first.cost") <= MAX_EDITS) & (F.col("line_hash") != F.col("first.line_hash")))
+            .select(F.col("line_hash").alias("a"), F.col("first.line_hash").alias("b")).distinct())
 
 
 def line_groups(split: DataFrame, lines: DataFrame) -> DataFrame:
@@ -263,23 +268,20 @@ def line_groups(split: DataFrame, lines: DataFrame) -> DataFrame:
     members = cells.select("line_hash").distinct()
     texts = checkpointed(_possibly_among(split, "line_hash", members).groupBy("line_hash").agg(F.min("line").alias("line"))
                          .join(members, "line_hash"))
-    links, crowded = _variants(cells, texts)
-    groups = connected_components(links, "a", "b")
-    unlinked = _unlinked(crowded, groups)
-    if not unlinked.isEmpty():
-        concerned = texts.join(unlinked.select("line_hash").distinct(), "line_hash")
-        narrow = _cells(checkpointed(concerned.select("line_hash", F.inline(narrow_keys(F.col("line"))))))
-        more, crowded = _variants(narrow, texts)
-        links = links.unionByName(more)
-        groups = connected_components(links, "a", "b")
-        unlinked = _unlinked(crowded, groups)
-        if not unlinked.isEmpty():
-            one, other = (unlinked.select("cell", F.col("line_hash").alias(n), F.col("group").alias(f"group_{n}")) for n in "ab")
-            pairs = one.join(other, "cell").where("a < b AND group_a <> group_b").select("a", "b")
-            groups = connected_components(links.unionByName(_linked(pairs, texts)), "a", "b")
-    # Texts that only link lines are no lines themselves.
-    return (groups.select(F.col("node").alias("line_hash"), F.col("component").alias("group"))
-            .join(members, "line_hash", "left_semi"))
+    small, met = cells.where("NOT many").select("cell", "line_hash"), None
+    crowded = texts.join(cells.where("many").select("line_hash").distinct(), "line_hash")
+    cells = _cells(checkpointed(crowded.select("line_hash", F.inline(narrow_keys(F.col("line"))))))
+    small = small.unionByName(cells.where("NOT many").select("cell", "line_hash"))
+    large = cells.where("many").join(texts, "line_hash").select("cell", "line_hash", F.col("line").alias("text"), F.lit(0).alias("edits"))
+    # The texts of a cell agree in more characters each time.
+    while not cells.where("many").isEmpty():
+        more, cells = _around_centres(large)
+        met = more if met is None else met.unionByName(more)
+        small = small.unionByName(cells.where("NOT many").select("cell", "line_hash"))
+        large = cells.where("many")
+    links = _linked(_pairs(small), texts)
+    groups = connected_components(links if met is None else links.unionByName(_meetings(met)), "a", "b")
+    return groups.select(F.col("node").alias("line_hash"), F.col("component").alias("group"))
 
 
 def repeated_lines(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:

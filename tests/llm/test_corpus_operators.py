@@ -288,6 +288,19 @@ def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 20 * len(lines)
 
 
+def test_near_copies_changed_in_the_same_places_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up near copies of one line, each with a word put in at one of four places; two are variants of each other."""
+    compared, pairs_of = [], line_dedup._pairs
+    monkeypatch.setattr(line_dedup, "_pairs", lambda cells: compared.append(pairs_of(cells).count()) or pairs_of(cells))
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeinst", k=5)) for _ in range(50)]
+    lines = [" ".join(words[:k % 4 * 12 + 5] + ["".join(draw.choices("bcdfgklmpqrvwxz", k=12))] + words[k % 4 * 12 + 5:]) for k in range(400)]
+    lines.append(lines[7][:-1] + "x")
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows if not r.text} == {400}
+    assert sum(compared) < 13 * len(lines)
+
+
 def test_quality_of_unseen_labels(spark, documents):
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labels.parquet"))
     half = labels.where("doc_id % 2 = 0")
